@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import glob
 import math
 import os
@@ -31,8 +32,11 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
-        import datetime as _dt
         return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return _dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
