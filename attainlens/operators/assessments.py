@@ -41,6 +41,17 @@ def ntz_literal(as_of: str | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment_text(as_of)}'")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Jobs that use the facts in several branches (class lists, windows,
+    required levels) would otherwise rerun the eight-table join in each.
+    """
+    from attainlens.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def live(df: DataFrame) -> DataFrame:
     """Rows not soft-deleted."""
     return df.where(F.col("deleted_at").isNull())

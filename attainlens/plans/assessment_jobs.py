@@ -31,8 +31,9 @@ def _day_key(as_of: str | datetime) -> str:
     return A.moment_text(as_of)[:10].replace("-", "")
 
 
-def _facts(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    return A.assessment_facts(CourseTables(spark, tables_dir), as_of=as_of)
+def _facts(spark: SparkSession, tables_dir: str, as_of, reused: bool = False) -> DataFrame:
+    facts = A.assessment_facts(CourseTables(spark, tables_dir), as_of=as_of)
+    return A.materialize(facts) if reused else facts
 
 
 def ongoing_facts_extract(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF,
@@ -41,7 +42,7 @@ def ongoing_facts_extract(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_O
     the last four months), written as the dated extract ``ongoing_facts_<day>``."""
     order = [F.col("class_id").asc_nulls_first(), F.col("activity_id").asc_nulls_first(),
              F.col("slug").asc_nulls_first(), F.col("submitted_at").asc_nulls_first()]
-    facts = _facts(spark, tables_dir, as_of)
+    facts = _facts(spark, tables_dir, as_of, reused=write)
     if write:
         write_extract(facts, extract_dir or work_path(spark, "extracts"),
                       "ongoing_facts", _day_key(as_of), order)
@@ -59,6 +60,8 @@ def required_level_extract(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_
     the dated extract ``required_level_<day>`` ordered by criterion."""
     t = CourseTables(spark, tables_dir)
     levels = A.required_levels(t, A.assessment_facts(t, as_of=as_of))
+    if write:
+        levels = A.materialize(levels)
     order = [F.col("cri_id").asc_nulls_first()]
     if write:
         write_extract(levels, extract_dir or work_path(spark, "extracts"),
@@ -77,7 +80,7 @@ def recent_activities(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF) -
 
 def _attached(spark: SparkSession, tables_dir: str, as_of, dedupe: bool = False) -> DataFrame:
     t = CourseTables(spark, tables_dir)
-    facts = A.assessment_facts(t, as_of=as_of)
+    facts = A.materialize(A.assessment_facts(t, as_of=as_of))
     return A.attach_required_level(facts, A.required_levels(t, facts), dedupe)
 
 
@@ -117,7 +120,7 @@ def training_summary(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
 
 def unmatched_required_levels(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF) -> DataFrame:
     t = CourseTables(spark, tables_dir)
-    facts = A.assessment_facts(t, as_of=as_of)
+    facts = A.materialize(A.assessment_facts(t, as_of=as_of))
     return A.unmatched_required_levels(facts, A.required_levels(t, facts))
 
 
@@ -126,5 +129,5 @@ def mid_course_due(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) ->
 
 
 def class_first_half_windows(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
-    facts = _facts(spark, tables_dir, as_of)
+    facts = _facts(spark, tables_dir, as_of, reused=True)
     return A.class_first_half_windows(facts, A.multi_activity_classes(facts), A.mid_course_due(facts))

@@ -28,7 +28,7 @@ JSON_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]"
 LINES_PER_BATCH = 20_000
 
 
-def _without_site(schema: T.StructType) -> T.StructType:
+def without_site(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != "site"])
 
 
@@ -46,7 +46,7 @@ def read_events(spark: SparkSession, path: str, schema: T.StructType = PAGE_EVEN
     Absent fields become null and unknown fields are ignored; gzip files are
     recognised by their ``.gz`` suffix.  ``site`` is the file's base name.
     """
-    body = _without_site(schema)
+    body = without_site(schema)
     df = (spark.read.schema(body)
           .option("timestampFormat", time_format)
           .option("timeZone", "UTC")
@@ -97,7 +97,7 @@ def read_event_archives(spark: SparkSession, path: str, schema: T.StructType = P
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(path).select("content"))
     lines = files.mapInPandas(_unzip_lines, _LINE_SCHEMA)
-    body = _without_site(schema)
+    body = without_site(schema)
     parsed = lines.select(
         F.from_json("line", body, {"timestampFormat": time_format, "timeZone": "UTC"}).alias("e"),
         "site")
