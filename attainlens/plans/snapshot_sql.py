@@ -9,15 +9,14 @@ from attainlens.plans.assessment_sql import (
 )
 from attainlens.plans.clickstream_sql import _COUNTERS, _HOUR, _PRODUCT, _id
 
-_DAY_FILTER = (f"{_HOUR} >= TIMESTAMP '2024-04-27 17:00:00' "
-               f"AND {_HOUR} < TIMESTAMP '2024-04-28 17:00:00'")
+def day_filter(day_key: int) -> str:
+    """Export hours of the local day before run day ``day_key`` (UTC+7)."""
+    from datetime import datetime, timedelta
+    run = datetime.strptime(str(day_key), "%Y%m%d")
+    lo, hi = run - timedelta(days=1, hours=7), run - timedelta(hours=7)
+    return (f"{_HOUR} >= TIMESTAMP '{lo:%Y-%m-%d %H:%M:%S}' "
+            f"AND {_HOUR} < TIMESTAMP '{hi:%Y-%m-%d %H:%M:%S}'")
 
-_ENGAGEMENT = f"""
-engagement AS (
-  SELECT user_id, class_id, {_COUNTERS}
-  FROM signals WHERE user_id IS NOT NULL AND class_id IS NOT NULL AND {_DAY_FILTER}
-  GROUP BY user_id, class_id
-)"""
 
 _COUNTER_NAMES = ["activity_page_view", "material_view", "act+quiz_view", "submit_button_clicked",
                   "class_view_count", "specific_activity_view", "session_id_count"]
@@ -26,19 +25,33 @@ _ORDER = ("due_date ASC NULLS LAST, activity_id ASC NULLS FIRST, submitted_at AS
           "submission_id ASC NULLS FIRST, cri_id ASC NULLS FIRST, level ASC NULLS FIRST, "
           "required_level ASC NULLS FIRST")
 
-_INCREMENT = (
-    f"{_facts_cte(_recent('2024-04-29 00:00:00'))},{_REQUIRED},{_ATTACHED},\n{_PRODUCT},{_ENGAGEMENT},\n"
-    "joined AS (SELECT p.*, "
-    + ", ".join(f'e."{c}" AS "e_{c}"' for c in _COUNTER_NAMES)
-    + f", row_number() OVER (PARTITION BY p.user_id, p.class_id ORDER BY {_ORDER}) AS pos "
-    "FROM passed p JOIN engagement e ON e.user_id = p.user_id AND e.class_id = p.class_id),\n"
-    "increment AS (SELECT user_id, class_id, 20240429 AS last_updated_dt, "
-    f"CAST({_SPENT} AS DOUBLE) AS spent_time, "
-    "CAST(expectation_met_count AS DOUBLE) AS expectation_met_count, "
-    f"CAST({_EARLY} AS DOUBLE) AS seconds_early, "
-    + ", ".join(f'CAST(CASE WHEN pos = 1 THEN "e_{c}" ELSE 0 END AS DOUBLE) AS "{c}"'
-                for c in _COUNTER_NAMES)
-    + ", CAST(level AS DOUBLE) AS level, activity_id, submission_id FROM joined)")
+
+def increment_ctes(day_key: int) -> str:
+    """CTEs ending in ``increment``: run day ``day_key``'s daily increment."""
+    as_of = f"{str(day_key)[:4]}-{str(day_key)[4:6]}-{str(day_key)[6:]} 00:00:00"
+    engagement = f"""
+engagement AS (
+  SELECT user_id, class_id, {_COUNTERS}
+  FROM signals WHERE user_id IS NOT NULL AND class_id IS NOT NULL AND {day_filter(day_key)}
+  GROUP BY user_id, class_id
+)"""
+    return (
+        f"{_facts_cte(_recent(as_of))},{_REQUIRED},{_ATTACHED},\n{_PRODUCT},{engagement},\n"
+        "joined AS (SELECT p.*, "
+        + ", ".join(f'e."{c}" AS "e_{c}"' for c in _COUNTER_NAMES)
+        + f", row_number() OVER (PARTITION BY p.user_id, p.class_id ORDER BY {_ORDER}) AS pos "
+        "FROM passed p JOIN engagement e ON e.user_id = p.user_id AND e.class_id = p.class_id),\n"
+        f"increment AS (SELECT user_id, class_id, {int(day_key)} AS last_updated_dt, "
+        f"CAST({_SPENT} AS DOUBLE) AS spent_time, "
+        "CAST(expectation_met_count AS DOUBLE) AS expectation_met_count, "
+        f"CAST({_EARLY} AS DOUBLE) AS seconds_early, "
+        + ", ".join(f'CAST(CASE WHEN pos = 1 THEN "e_{c}" ELSE 0 END AS DOUBLE) AS "{c}"'
+                    for c in _COUNTER_NAMES)
+        + ", CAST(level AS DOUBLE) AS level, activity_id, submission_id FROM joined)")
+
+
+_INCREMENT = increment_ctes(20240429)
+_DAY_FILTER = day_filter(20240429)
 
 DAILY_INCREMENT_JOIN = f"WITH {_INCREMENT}\nSELECT * FROM increment"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from attainlens.plans import (
-    assessment_jobs, assessment_sql, clickstream_jobs, clickstream_sql, snapshot_jobs,
-    snapshot_sql, training_jobs, training_sql,
+    assessment_jobs, assessment_sql, clickstream_jobs, clickstream_sql, daily, daily_sql,
+    snapshot_jobs, snapshot_sql, training_jobs, training_sql,
 )
 from oracle import assert_same
 
@@ -24,6 +24,7 @@ CASES = [
     (snapshot_jobs, snapshot_sql, [
         "daily_increment_join", "increment_consistency_check", "collect_history_lists",
         "scoring_feature_matrix", "prediction_lookup"]),
+    (daily, daily_sql, ["daily_snapshot_merge", "gap_repair"]),
     (training_jobs, training_sql, [
         "first_half_engagement", "retrain_feature_matrix", "training_set_union",
         "feature_vector_assembly"]),
