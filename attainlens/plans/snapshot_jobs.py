@@ -17,7 +17,7 @@ from attainlens.operators import assessments as A
 from attainlens.operators import clickstream as C
 from attainlens.operators import features as FT
 from attainlens.operators import snapshots as S
-from attainlens.sources.items import encode_items
+from attainlens.sources.items import decode_items, encode_items
 from attainlens.sources.tables import CourseTables, page_events, read_table
 
 RUN_DAY = 20240429
@@ -101,3 +101,11 @@ def tagged_item_export(spark: SparkSession, tables_dir: str, day: int = STORED_D
              "predicted_prob", "predicted_dt", "interactions"]
     return p.select("date_today", "updated_at", "class_id", "user_id",
                     encode_items(p, attrs).alias("item"))
+
+
+def tagged_item_import(spark: SparkSession, tables_dir: str, day: int = STORED_DAY) -> DataFrame:
+    """One stored day's predictions exported as tagged items and decoded back
+    into typed rows, as a bulk import from the key-value layout would."""
+    stored = read_table(spark, tables_dir, "level_predictions")
+    items = tagged_item_export(spark, tables_dir, day).select("item")
+    return decode_items(items, stored.schema)

@@ -131,3 +131,5 @@ SCORING_FEATURE_MATRIX = (
     + ", ".join(_scale(raw, scaled, "") for (raw, _), scaled in zip(_RAW, _SCALED))
     + " FROM f")
 
+
+TAGGED_ITEM_IMPORT = "SELECT * FROM level_predictions WHERE date_today = 20240428"

@@ -23,7 +23,7 @@ CASES = [
         "event_store_by_day"]),
     (snapshot_jobs, snapshot_sql, [
         "daily_increment_join", "increment_consistency_check", "collect_history_lists",
-        "scoring_feature_matrix", "prediction_lookup"]),
+        "scoring_feature_matrix", "prediction_lookup", "tagged_item_import"]),
     (daily, daily_sql, ["daily_snapshot_merge", "gap_repair"]),
     (training_jobs, training_sql, [
         "first_half_engagement", "retrain_feature_matrix", "training_set_union",
