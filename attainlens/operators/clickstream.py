@@ -8,6 +8,7 @@ it is column expressions and grouped aggregates; no Python runs per row.
 
 from __future__ import annotations
 
+import functools
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,19 @@ def flatten_events(events: DataFrame) -> DataFrame:
     return out
 
 
+def union_batches(batches: list[DataFrame], columns: list[str] = FLAT_EVENT_COLUMNS) -> DataFrame:
+    """Union batches by column name, keeping repeats; a column a batch lacks
+    is null there.  The result has ``columns`` in that order."""
+    merged = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
+    return merged.select(*[F.col(c) if c in merged.columns else F.lit(None).cast("string").alias(c)
+                           for c in columns])
+
+
+def for_class(df: DataFrame, class_id: int) -> DataFrame:
+    """Rows of one class (jobs normally process all classes at once)."""
+    return df.where(F.col("class_id") == F.lit(int(class_id)))
+
+
 def page_loads(events: DataFrame) -> DataFrame:
     """Rows whose event type is exactly ``Page Load`` (case and blanks count)."""
     return events.where(F.col("event_type") == F.lit(PAGE_LOAD))

@@ -24,11 +24,12 @@ def extract_path(base_dir: str, name: str, day_key: int | str) -> str:
 
 
 def write_extract(df: DataFrame, base_dir: str, name: str, day_key: int | str,
-                  order: list[Column] | None = None) -> str:
-    """Write ``df`` as the dated CSV extract ``<name>_<yyyyMMdd>``, replacing it."""
+                  order: list[Column] | None = None, mode: str = "overwrite") -> str:
+    """Write ``df`` as the dated CSV extract ``<name>_<yyyyMMdd>``: replacing
+    it (``mode='overwrite'``) or adding files to it (``mode='append'``)."""
     path = extract_path(base_dir, name, day_key)
     out = df.orderBy(*order) if order else df
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
      .option("header", True)
      .option("timestampNTZFormat", CSV_TIME_FORMAT)
      .option("timestampFormat", CSV_TIME_FORMAT)

@@ -220,3 +220,17 @@ def test_sibling_rule(spark):
                                  "id bigint, class_id bigint, deleted_at timestamp_ntz")
     kept = sorted(r["id"] for r in A.classes_with_live_activities(classes, acts).collect())
     assert kept == [1, 2]
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from attainlens.schemas import FLAT_EVENT_COLUMNS
+    full = spark.createDataFrame([tuple(f"a{i}" for i in range(21))], FLAT_EVENT_COLUMNS).select(
+        *[F.col(c).cast("string").alias(c) for c in FLAT_EVENT_COLUMNS])
+    short_cols = [c for c in FLAT_EVENT_COLUMNS if not c.startswith("event_properties_K_OBJ")]
+    short = full.select(*reversed(short_cols))
+    out = C.union_batches([full, short, short])
+    assert out.columns == FLAT_EVENT_COLUMNS
+    rows = out.collect()
+    assert len(rows) == 3
+    assert sum(r["event_properties_K_OBJ"] is None for r in rows) == 2
+    assert all(r["site"] == full.first()["site"] for r in rows)
