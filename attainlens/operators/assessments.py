@@ -134,10 +134,20 @@ def assessment_facts(t: CourseTables, as_of: str | datetime | None = None,
     return facts.select(*FACT_COLUMNS).distinct()
 
 
-def required_levels(t: CourseTables, facts: DataFrame) -> DataFrame:
-    """Flagged (required) levels of the criteria graded in ``facts``, one row
-    per level and activity using the criterion (activity deletion not checked)."""
-    criteria = facts.select("cri_id").distinct()
+def required_levels(t: CourseTables, facts: DataFrame | None = None,
+                    criteria: DataFrame | list[int] | None = None) -> DataFrame:
+    """Flagged (required) levels of a set of criteria, one row per level and
+    activity using the criterion (activity deletion not checked).
+
+    The set is the criteria graded in ``facts``, or an explicit ``criteria``
+    list or one-column (``cri_id``) DataFrame.
+    """
+    if criteria is None:
+        if facts is None:
+            raise ValueError("give facts or criteria")
+        criteria = facts.select("cri_id").distinct()
+    elif isinstance(criteria, list):
+        criteria = t.spark.createDataFrame([(int(c),) for c in criteria], "cri_id bigint")
     flagged = (live(t["cri_levels"]).where(F.col("flag") == 1)
                .join(criteria, "cri_id", "left_semi")
                .select(F.col("id").alias("cri_levels_id"), "cri_id", "level", "flag"))

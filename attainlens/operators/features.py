@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attainlens.functions.times import export_hour_instant
+from attainlens.functions.times import export_hour_instant, instant_to_ntz_utc
 from attainlens.schemas import COUNTERS, FEATURES, K, LABEL, RAW_FEATURES, SCALED_FEATURES
 
 
@@ -69,6 +69,21 @@ def scale_per_class(features: DataFrame, keep: list[str] | None = None) -> DataF
                          *[_scaled(raw).alias(scaled) for raw, scaled in FEATURES])
 
 
+def window_span_filter(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """Export rows whose file hour lies within the span of all windows.
+
+    The span (one row, computed first) becomes a string range on ``site``
+    that Parquet statistics and partition pruning can use, so a retraining
+    run reads only its semester's files; the exact per-class bound follows
+    in ``events_in_class_windows``.
+    """
+    span = windows.agg(F.date_format(instant_to_ntz_utc(F.min("lo")), "yyyy-MM-dd_HH").alias("lo"),
+                       F.date_format(instant_to_ntz_utc(F.max("hi")), "yyyy-MM-dd_HH").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return events.where(F.lit(False))
+    return events.where((F.col("site") >= F.lit(span["lo"])) & (F.col("site") < F.lit(span["hi"])))
+
+
 def events_in_class_windows(signals: DataFrame, windows: DataFrame) -> DataFrame:
     """Signal rows whose export hour lies in their own class's window ``[lo, hi)``."""
     hour = export_hour_instant("site")

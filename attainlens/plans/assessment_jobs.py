@@ -39,13 +39,16 @@ def _facts(spark: SparkSession, tables_dir: str, as_of, reused: bool = False) ->
 def ongoing_facts_extract(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF,
                           extract_dir: str | None = None, write: bool = True) -> DataFrame:
     """Graded facts of ongoing outcome-based classes (activities started within
-    the last four months), written as the dated extract ``ongoing_facts_<day>``."""
+    the last four months), written as the dated extract ``ongoing_facts_<day>``
+    in extract order.  The returned rows are the written ones (checkpointed);
+    with ``write=False`` they are returned in extract order instead."""
     order = [F.col("class_id").asc_nulls_first(), F.col("activity_id").asc_nulls_first(),
              F.col("slug").asc_nulls_first(), F.col("submitted_at").asc_nulls_first()]
     facts = _facts(spark, tables_dir, as_of, reused=write)
     if write:
         write_extract(facts, extract_dir or work_path(spark, "extracts"),
                       "ongoing_facts", _day_key(as_of), order)
+        return facts
     return facts.orderBy(*order)
 
 
@@ -66,6 +69,7 @@ def required_level_extract(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_
     if write:
         write_extract(levels, extract_dir or work_path(spark, "extracts"),
                       "required_level", _day_key(as_of), order)
+        return levels
     return levels.orderBy(*order)
 
 

@@ -38,8 +38,9 @@ def first_half_engagement(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS
     historical training rows were built; ``'exact'`` counts over the window.
     """
     _, facts, classes = _retrain_inputs(spark, tables_dir, as_of)
-    windows = A.class_first_half_windows(facts, classes, A.mid_course_due(facts))
-    signals = C.signal_rows(page_events(spark, tables_dir), "product")
+    windows = A.materialize(A.class_first_half_windows(facts, classes, A.mid_course_due(facts)))
+    events = FT.window_span_filter(page_events(spark, tables_dir), windows)
+    signals = C.signal_rows(events, "product")
     return C.period_engagement(FT.events_in_class_windows(signals, windows), distinct)
 
 
@@ -50,8 +51,9 @@ def retrain_feature_matrix(spark: SparkSession, tables_dir: str, as_of=RETRAIN_A
     attached = A.attach_required_level(facts, A.required_levels(t, facts))
     rows = A.with_expectation_met(attached).join(classes.select("class_id"), "class_id", "left_semi")
     summary = A.training_summary(rows, "first")
-    windows = A.class_first_half_windows(facts, classes, A.mid_course_due(facts))
-    signals = C.signal_rows(page_events(spark, tables_dir), "product")
+    windows = A.materialize(A.class_first_half_windows(facts, classes, A.mid_course_due(facts)))
+    events = FT.window_span_filter(page_events(spark, tables_dir), windows)
+    signals = C.signal_rows(events, "product")
     engagement = C.period_engagement(FT.events_in_class_windows(signals, windows), "per_file")
     joined = FT.training_features(summary, engagement)
     return FT.scale_per_class(joined, keep=[*K, LABEL]).select(*K, *SCALED_FEATURES, LABEL)

@@ -234,3 +234,13 @@ def test_union_batches_fills_missing_columns(spark):
     assert len(rows) == 3
     assert sum(r["event_properties_K_OBJ"] is None for r in rows) == 2
     assert all(r["site"] == full.first()["site"] for r in rows)
+
+
+def test_required_levels_for_listed_criteria(spark, sf001):
+    from attainlens.sources.tables import CourseTables
+    t = CourseTables(spark, sf001)
+    facts = A.assessment_facts(t, as_of="2024-04-29 00:00")
+    some = sorted(r[0] for r in facts.select("cri_id").distinct().limit(3).collect())
+    listed = A.required_levels(t, criteria=some).collect()
+    from_facts = A.required_levels(t, facts).where(F.col("cri_id").isin(some)).collect()
+    assert sorted(listed) == sorted(from_facts)
