@@ -7,4 +7,3 @@ student's predicted attainment level.  Every step is a DataFrame
 transformation; input and output live at the edges (``sources``).
 """
 
-__all__ = ["schemas"]

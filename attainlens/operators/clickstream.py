@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from attainlens.functions import urls
 from attainlens.functions.ids import canonical_id
-from attainlens.functions.times import export_day, export_hour, export_hour_instant
+from attainlens.functions.times import (
+    export_day, export_hour, export_hour_instant, ntz_utc_to_instant,
+)
 from attainlens.operators.numbering import positions_in_order
 from attainlens.schemas import (
     COUNTERS, EVENT_PROPERTY_FIELDS, FLAT_EVENT_COLUMNS, K, LOCAL_OFFSET_HOURS, LOCAL_TZ,
@@ -93,15 +95,23 @@ def local_day_bounds(day: str | date, offset_hours: int = LOCAL_OFFSET_HOURS) ->
 
 
 def local_day_events(events: DataFrame, day: str | date,
-                     offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
+                     offset_hours: int = LOCAL_OFFSET_HOURS,
+                     time_column: str | None = None) -> DataFrame:
     """Export rows of one local day: export hours from the day before at
     ``24 - offset`` o'clock UTC through the day itself at ``23 - offset``.
 
-    The day is decided by the file a row arrived in, not by its device time.
-    File names sort by hour, so the bound is also a plain string range on
-    ``site`` that Parquet row-group statistics can prune.
+    By default the day is decided by the file a row arrived in, not by its
+    device time.  File names sort by hour, so the bound is also a plain
+    string range on ``site`` that Parquet row-group statistics can prune.
+    ``time_column`` names an instant column to decide the day by instead
+    (for example ``client_event_time``), over the same UTC bounds.
     """
     lo, hi = local_day_bounds(day, offset_hours)
+    if time_column is not None:
+        t = F.col(time_column).cast("timestamp")
+        lo_i = ntz_utc_to_instant(F.to_timestamp_ntz(F.lit(lo), F.lit("yyyy-MM-dd_HH")))
+        hi_i = ntz_utc_to_instant(F.to_timestamp_ntz(F.lit(hi), F.lit("yyyy-MM-dd_HH")))
+        return events.where((t >= lo_i) & (t < hi_i))
     hour = export_hour("site")
     lo_ts = F.to_timestamp_ntz(F.lit(lo), F.lit("yyyy-MM-dd_HH"))
     hi_ts = F.to_timestamp_ntz(F.lit(hi), F.lit("yyyy-MM-dd_HH"))

@@ -244,3 +244,10 @@ def test_required_levels_for_listed_criteria(spark, sf001):
     listed = A.required_levels(t, criteria=some).collect()
     from_facts = A.required_levels(t, facts).where(F.col("cri_id").isin(some)).collect()
     assert sorted(listed) == sorted(from_facts)
+
+
+def test_local_day_by_device_time(spark):
+    rows = [(1, "5", 1, "https://x.example/class/7", "2024-01-12_03.json")]
+    df = events(spark, rows).withColumn("client_event_time", F.lit(TS(2024, 1, 9, 18)).cast("timestamp"))
+    assert C.local_day_events(df, "2024-01-10", time_column="client_event_time").count() == 1
+    assert C.local_day_events(df, "2024-01-10").count() == 0
