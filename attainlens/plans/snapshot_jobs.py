@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attainlens.functions.ids import canonical_id
+from attainlens.functions.urls import class_ids
 from attainlens.operators import assessments as A
 from attainlens.operators import clickstream as C
 from attainlens.operators import features as FT
@@ -60,9 +61,7 @@ def increment_consistency_check(spark: SparkSession, tables_dir: str, day: int =
     engagement = C.engagement(C.signal_rows(day_rows, "product"))
     increment = _day_increment(spark, tables_dir, day, engagement)
     loads = (C.page_loads(day_rows)
-             .select("user_id", F.explode_outer(
-                 F.regexp_extract_all("event_properties.CURRENT_URL", F.lit(r"class/(\d+)"), F.lit(1))
-             ).alias("class_id"))
+             .select("user_id", F.explode_outer(class_ids("event_properties.CURRENT_URL")).alias("class_id"))
              .select("user_id", F.col("class_id").try_cast("bigint").alias("class_id")))
     return S.increment_check(engagement, increment, loads)
 

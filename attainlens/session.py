@@ -40,12 +40,14 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    on a local master does this create a scratch folder and register it, so
-    that tests and single-machine runs work out of the box.
+    Uses ``spark.checkpoint.dir`` as the session names it (the stable root,
+    so a later session finds earlier models and tables there), else the
+    context's checkpoint folder.  Only when neither is set on a local master
+    does this create a scratch folder and register it, so that tests and
+    single-machine runs work out of the box.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
