@@ -89,3 +89,21 @@ def test_tagged_items_round_trip(spark, sf001):
 
 def test_page_event_schema_matches_table(spark, sf001):
     assert read_table(spark, sf001, "page_events").schema == PAGE_EVENT_SCHEMA
+
+
+def test_dated_extract_is_ordered_and_replaced(spark, sf001, scratch):
+    import glob
+    import csv
+    from attainlens.plans import assessment_jobs
+    facts = assessment_jobs.ongoing_facts_extract(spark, sf001, extract_dir=scratch)
+    assessment_jobs.ongoing_facts_extract(spark, sf001, extract_dir=scratch)
+    path = os.path.join(scratch, "ongoing_facts_20240429")
+    back = read_fact_extract(spark, path, index_column=False)
+    assert sorted(back.collect()) == sorted(facts.collect())
+    keys = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*.csv"))):
+        with open(part) as f:
+            for rec in csv.DictReader(f):
+                keys.append((int(rec["class_id"]), int(rec["activity_id"]), rec["slug"],
+                             rec["submitted_at"] or ""))
+    assert keys == sorted(keys) and len(keys) == facts.count()
