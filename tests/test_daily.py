@@ -58,3 +58,17 @@ def test_bootstrap_first_run(spark, sf001, scratch, quick_model):
     assert rows
     carried = ST.read_day(spark, store + "/daily_snapshots", 20240429, daily.SNAPSHOT_SCHEMA)
     assert carried.where(F.col("last_updated_dt") != 20240429).count() == 0
+
+
+def test_command_line_lookup(spark, sf001, scratch):
+    import json
+    import os
+    from attainlens import cli
+    store = scratch + "/store"
+    daily.seed_store(spark, sf001, store)
+    out = scratch + "/lookup"
+    assert cli.main(["lookup", "--store", store, "--day", "20240428", "--out", out]) == 0
+    rows = [json.loads(line) for f in os.listdir(out) if f.startswith("part-")
+            for line in open(os.path.join(out, f))]
+    expected = daily.lookup_predictions(spark, store, 20240428).count()
+    assert len(rows) == expected > 0
