@@ -72,6 +72,20 @@ def recent_activities(activities: DataFrame, as_of: str | datetime,
     return activities.where(F.col("start_date") > bound)
 
 
+def active_sibling_keys(classes: DataFrame, activities: DataFrame) -> DataFrame:
+    """(code key, semester, type) of every *active* class: live, with a live activity."""
+    live_acts = live(activities).select(F.col("class_id").alias("id"))
+    return (live(classes).join(live_acts, "id", "left_semi")
+            .select(course_code_key().alias("_code"), "semester_id", "type")
+            .distinct())
+
+
+def keep_siblings(classes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Classes sharing code key, semester and type with one of ``keys``."""
+    return (classes.withColumn("_code", course_code_key())
+            .join(keys, ["_code", "semester_id", "type"], "left_semi").drop("_code"))
+
+
 def classes_with_live_activities(classes: DataFrame, activities: DataFrame) -> DataFrame:
     """Classes kept by the sibling rule.
 
@@ -80,13 +94,8 @@ def classes_with_live_activities(classes: DataFrame, activities: DataFrame) -> D
     semester and type of an active class is kept; an active class is its own
     sibling.
     """
-    live_acts = live(activities).select(F.col("class_id").alias("id"))
-    active = (live(classes).join(live_acts, "id", "left_semi")
-              .select(course_code_key().alias("_code"), "semester_id", "type")
-              .distinct())
-    return (classes.withColumn("_code", course_code_key())
-            .join(active, ["_code", "semester_id", "type"], "left_semi")
-            .select("id", "code", "semester_id", "type"))
+    return keep_siblings(classes, active_sibling_keys(classes, activities)).select(
+        "id", "code", "semester_id", "type")
 
 
 def assessment_facts(t: CourseTables, as_of: str | datetime | None = None,
@@ -100,9 +109,8 @@ def assessment_facts(t: CourseTables, as_of: str | datetime | None = None,
         raise ValueError("give exactly one of as_of and slug")
 
     classes = t["classes"]
-    kept = classes_with_live_activities(classes, t["activities"]).select("id")
-    c = (live(classes).where(F.col("type") == OUTCOME_BASED_CLASS_TYPE)
-         .join(kept, "id", "left_semi")
+    keys = active_sibling_keys(classes, t["activities"])
+    c = (keep_siblings(live(classes).where(F.col("type") == OUTCOME_BASED_CLASS_TYPE), keys)
          .select(F.col("id").alias("class_id"), "semester_id"))
     s = t["semesters"].select(F.col("id").alias("semester_id"), "slug")
     if slug is not None:
