@@ -19,7 +19,7 @@ TS = dt.datetime
 
 
 def events(spark, rows):
-    """Page loads: (event_id, user_id, session_id, url, site)."""
+    """Made-up page loads for the test: (event_id, user_id, session_id, url, site)."""
     full = [(e, u, s, "Page Load", TS(2024, 1, 10, 3, 0), (url,) + (None,) * 9, (None,) * 5, site)
             for e, u, s, url, site in rows]
     return spark.createDataFrame(full, PAGE_EVENT_SCHEMA)

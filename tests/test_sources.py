@@ -16,6 +16,7 @@ from attainlens.sources.extracts import read_fact_extract, write_extract
 from attainlens.sources.items import decode_items, encode_items
 from attainlens.sources.tables import read_table
 
+# Made-up export lines for the test.
 LINES = [
     {"event_id": 1, "user_id": "18001", "session_id": 5, "event_type": "Page Load",
      "client_event_time": "2024-01-10 03:00:00.123000",
