@@ -7,7 +7,6 @@ The default local day, 2024-04-28, is the last full day of the sample export.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from attainlens.operators import clickstream as C
 from attainlens.schemas import PAGE_EVENT_COLUMNS
