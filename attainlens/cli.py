@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--bootstrap", action="store_true")
     daily.add_argument("--mode", choices=["replace", "accumulate"], default="replace")
     daily.add_argument("--scaling", choices=["global", "per_class"], default="global")
+    daily.add_argument("--events-store", help="day-partitioned event table to read the day from")
 
     repair = sub.add_parser("repair", help="rebuild the missed snapshot before a run day")
     repair.add_argument("--tables", required=True)
@@ -68,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "daily":
         from attainlens.plans.daily import run_daily
         out = run_daily(spark, args.tables, args.store, args.day, bootstrap=args.bootstrap,
-                        mode=args.mode, model_dir=args.models, scaling=args.scaling)
+                        mode=args.mode, model_dir=args.models, scaling=args.scaling,
+                        event_store=args.events_store)
         print(json.dumps({"day": args.day, "predictions": out.count()}))
     elif args.command == "repair":
         from attainlens.plans.daily import repair_gap

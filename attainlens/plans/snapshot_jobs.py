@@ -18,6 +18,7 @@ from attainlens.operators import assessments as A
 from attainlens.operators import clickstream as C
 from attainlens.operators import features as FT
 from attainlens.operators import snapshots as S
+from attainlens.sources.events import read_event_store
 from attainlens.sources.items import decode_items, encode_items
 from attainlens.sources.tables import CourseTables, page_events, read_table
 
@@ -35,24 +36,37 @@ def run_moment(day_key: int) -> str:
     return d.strftime("%Y-%m-%d 00:00:00")
 
 
-def _day_engagement(spark: SparkSession, tables_dir: str, day_key: int) -> DataFrame:
-    rows = C.local_day_events(page_events(spark, tables_dir), previous_day(day_key))
+def day_events(spark: SparkSession, tables_dir: str, day_key: int,
+               event_store: str | None = None) -> DataFrame:
+    """Export rows of local day D-1 for run day D: from the day-partitioned
+    event store when one is given (only that day's directory is read), else
+    from the export table by file hour."""
+    local_day = previous_day(day_key)
+    if event_store is not None:
+        return read_event_store(spark, event_store, local_day).drop("export_day")
+    return C.local_day_events(page_events(spark, tables_dir), local_day)
+
+
+def _day_engagement(spark: SparkSession, tables_dir: str, day_key: int,
+                    event_store: str | None = None) -> DataFrame:
+    rows = day_events(spark, tables_dir, day_key, event_store)
     return C.engagement(C.signal_rows(rows, "product"))
 
 
 def _day_increment(spark: SparkSession, tables_dir: str, day_key: int,
-                   engagement: DataFrame | None = None) -> DataFrame:
+                   engagement: DataFrame | None = None, event_store: str | None = None) -> DataFrame:
     t = CourseTables(spark, tables_dir)
     facts = A.materialize(A.assessment_facts(t, as_of=run_moment(day_key)))
     rows = A.assessment_rows(A.attach_required_level(facts, A.required_levels(t, facts)))
-    eng = engagement if engagement is not None else _day_engagement(spark, tables_dir, day_key)
+    eng = engagement if engagement is not None else _day_engagement(spark, tables_dir, day_key, event_store)
     return S.daily_increment(rows, eng, day_key)
 
 
-def daily_increment_join(spark: SparkSession, tables_dir: str, day: int = RUN_DAY) -> DataFrame:
+def daily_increment_join(spark: SparkSession, tables_dir: str, day: int = RUN_DAY,
+                         event_store: str | None = None) -> DataFrame:
     """Run day D's increment: assessment rows (as of D) of enrolments with page
     loads on local day D-1, the day's counters on each one's first row."""
-    return _day_increment(spark, tables_dir, day)
+    return _day_increment(spark, tables_dir, day, event_store=event_store)
 
 
 def increment_consistency_check(spark: SparkSession, tables_dir: str, day: int = RUN_DAY) -> DataFrame:

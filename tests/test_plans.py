@@ -33,3 +33,15 @@ def test_no_cartesian_or_python_in_core_jobs(spark, sf001):
         plan = _plan(df)
         assert "CartesianProduct" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_event_store_day_read_prunes_partitions(spark, sf001, scratch):
+    from attainlens.sources.events import read_event_store, write_event_store
+    from attainlens.sources.tables import page_events
+    store = scratch + "/events"
+    write_event_store(page_events(spark, sf001), store)
+    df = read_event_store(spark, store, "2024-04-28")
+    plan = _plan(df)
+    assert "PartitionFilters" in plan and "export_day" in plan.split("PartitionFilters")[1][:200]
+    files = df.inputFiles()
+    assert files and all("export_day=2024-04-28" in f for f in files)
