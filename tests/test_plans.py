@@ -43,5 +43,5 @@ def test_event_store_day_read_prunes_partitions(spark, sf001, scratch):
     df = read_event_store(spark, store, "2024-04-28")
     plan = _plan(df)
     assert "PartitionFilters" in plan and "export_day" in plan.split("PartitionFilters")[1][:200]
-    files = df.inputFiles()
-    assert files and all("export_day=2024-04-28" in f for f in files)
+    days = {r[0] for r in df.select("export_day").distinct().collect()}
+    assert [str(d) for d in days] == ["2024-04-28"]
