@@ -41,6 +41,13 @@ def test_daily_run_repair_and_rerun(spark, sf001, scratch, quick_model):
     snap_rows = ST.read_day(spark, snaps, 20240422, daily.SNAPSHOT_SCHEMA).count()
     assert snap_rows > 0
 
+    # The lookup returns the day just published, all classes or one.
+    looked = daily.lookup_predictions(spark, store, 20240422).collect()
+    assert sorted((str(r["class_id"]), str(r["user_id"])) for r in looked) == \
+        sorted((r["class_id"], r["user_id"]) for r in again)
+    one = str(looked[0]["class_id"])
+    assert {str(r["class_id"]) for r in daily.lookup_predictions(spark, store, 20240422, one).collect()} == {one}
+
 
 def test_two_missing_days_raise(spark, sf001, scratch, quick_model):
     store = scratch + "/store"
