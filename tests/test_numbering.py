@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,3 +42,16 @@ def test_global_numbering(spark):
     got = positions_in_order(df, [], [F.col("a").asc(), F.col("b").asc()], "pos", partitions=5)
     ordered = [r["pos"] for r in got.orderBy("a", "b").collect()]
     assert ordered == list(range(1, 501))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(1, 9), st.integers(0, 2000), st.integers(0, 10**6))
+def test_positions_match_window_for_any_skew(spark, partitions, hot_rows, seed):
+    rnd = random.Random(seed)
+    rows = [(7, rnd.randint(0, 9), rnd.randint(0, 3)) for _ in range(hot_rows)]
+    rows += [(rnd.randint(0, 30), rnd.randint(0, 9), rnd.randint(0, 3)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k bigint, a bigint, b bigint")
+    order = [F.col("a").asc(), F.col("b").asc()]
+    got = positions_in_order(df, ["k"], order, "pos", partitions=partitions)
+    brute = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("bigint"))
+    assert sorted(got.collect(), key=str) == sorted(brute.select(*got.columns).collect(), key=str)
