@@ -8,7 +8,7 @@ depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attainlens.schemas import LOCAL_TZ
@@ -93,3 +93,10 @@ def date_key(d: Column | str) -> Column:
 
 def date_of_key(key: Column | str) -> Column:
     return F.to_date(_c(key).cast("string"), "yyyyMMdd")
+
+
+def with_date_key(df: DataFrame, name: str, day: str, offset: int = 0) -> DataFrame:
+    """Add ``name``: the ``yyyyMMdd`` integer key of ``day`` (``yyyy-MM-dd`` or
+    ``yyyyMMdd``) shifted by ``offset`` days, as rows are stamped by run day."""
+    text = day if "-" in day else f"{day[:4]}-{day[4:6]}-{day[6:8]}"
+    return df.withColumn(name, date_key(F.date_add(F.to_date(F.lit(text)), int(offset))))

@@ -206,6 +206,12 @@ def assessment_order() -> list[Column]:
     ]
 
 
+def order_by_student(df: DataFrame) -> DataFrame:
+    """Assessment rows sorted by student, class and assessment order (export only)."""
+    return df.orderBy(F.col("user_id").asc_nulls_last(), F.col("class_id").asc_nulls_last(),
+                      *assessment_order())
+
+
 def assessment_order_key() -> Column:
     """The assessment order as one comparable struct (null fields sort first)."""
     def nulls_first(c: str) -> list[Column]:

@@ -251,3 +251,15 @@ def test_local_day_by_device_time(spark):
     df = events(spark, rows).withColumn("client_event_time", F.lit(TS(2024, 1, 9, 18)).cast("timestamp"))
     assert C.local_day_events(df, "2024-01-10", time_column="client_event_time").count() == 1
     assert C.local_day_events(df, "2024-01-10").count() == 0
+
+
+def test_date_keys_and_student_order(spark):
+    from attainlens.functions.times import with_date_key
+    df = spark.createDataFrame([(1,)], "x int")
+    r = with_date_key(with_date_key(df, "today", "20240301"), "yesterday", "2024-03-01", -1).first()
+    assert (r["today"], r["yesterday"]) == (20240301, 20240229)
+    rows = _assessed(spark, [(2, 7, 10, 1, 5, 3, 3, None, None, None),
+                             (1, 7, 11, 2, 5, 3, 3, TS(2024, 1, 2), None, None),
+                             (1, 7, 10, 3, 5, 3, 3, None, None, None)])
+    got = [(r["user_id"], r["submission_id"]) for r in A.order_by_student(rows).collect()]
+    assert got == [(1, 2), (1, 3), (2, 1)]
