@@ -86,17 +86,22 @@ def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_event_archives(spark: SparkSession, path: str, schema: T.StructType = PAGE_EVENT_SCHEMA,
-                        time_format: str = JSON_TIME_FORMAT, glob: str = "*.zip") -> DataFrame:
+                        time_format: str = JSON_TIME_FORMAT, glob: str = "*.zip",
+                        spread_lines: bool = True) -> DataFrame:
     """Read zip archives of hourly gzip JSON-lines files into typed events.
 
-    Each archive is one task (``binaryFile`` holds a whole file, up to 2 GB);
-    lines leave the Python worker in batches and are parsed by ``from_json``
-    on the JVM side.  For very large deliveries prefer unpacking once and
-    reading with ``read_events``.
+    Each archive is unpacked by one task (``binaryFile`` holds a whole file,
+    up to 2 GB, and a gzip stream cannot be split); lines leave the Python
+    worker in batches and, with ``spread_lines``, are redistributed before
+    ``from_json`` parses them on the JVM side, so one very large archive does
+    not also parse in a single task.  For very large deliveries prefer
+    unpacking once and reading with ``read_events``.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(path).select("content"))
     lines = files.mapInPandas(_unzip_lines, _LINE_SCHEMA)
+    if spread_lines:
+        lines = lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     body = without_site(schema)
     parsed = lines.select(
         F.from_json("line", body, {"timestampFormat": time_format, "timeZone": "UTC"}).alias("e"),
@@ -111,14 +116,14 @@ def write_event_store(events: DataFrame, store_dir: str, tz: str = LOCAL_TZ,
                       partitions: int | None = None) -> None:
     """Write the export partitioned by local export day (replacing the store).
 
-    Rows are range-partitioned on (day, file) first, so each task writes a
-    contiguous slice of days and a busy day is spread over several tasks
-    instead of one.
+    Rows are range-partitioned on (day, file, event) first, so each task
+    writes a contiguous slice of days, and a busy day or even one very large
+    hourly file is spread over several tasks instead of one.
     """
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = events.select(*PAGE_EVENT_COLUMNS).withColumn("export_day", export_day("site", tz))
-    (out.repartitionByRange(n, "export_day", "site")
+    (out.repartitionByRange(n, "export_day", "site", "event_id")
      .write.mode("overwrite").partitionBy("export_day").parquet(store_dir))
 
 
