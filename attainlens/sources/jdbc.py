@@ -31,15 +31,20 @@ def _reader(spark: SparkSession, url: str, properties: dict | None):
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
                     num_partitions: int = 8, properties: dict | None = None,
-                    fetch_size: int = 10_000) -> DataFrame:
-    """One table read as ``num_partitions`` parallel range queries."""
+                    fetch_size: int = 10_000, push_filters: bool = True) -> DataFrame:
+    """One table read as ``num_partitions`` parallel range queries.
+
+    ``push_filters=False`` keeps later filters in Spark, for databases that
+    cannot compare the column types Spark created (Derby's CLOB text).
+    """
     # MIN/MAX are pushed down, so the database computes them and the
     # dialect quotes the column name.
     bounds = (_reader(spark, url, properties).option("dbtable", table)
               .option("pushDownAggregate", True).load()
               .agg(F.min(partition_column).alias("lo"), F.max(partition_column).alias("hi"))
               .collect()[0])
-    r = _reader(spark, url, properties).option("dbtable", table).option("fetchsize", fetch_size)
+    r = (_reader(spark, url, properties).option("dbtable", table).option("fetchsize", fetch_size)
+         .option("pushDownPredicate", push_filters))
     if bounds["lo"] is None:
         return r.load()
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
@@ -49,9 +54,10 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
 
 
 def read_course_tables(spark: SparkSession, url: str, num_partitions: int = 8,
-                       properties: dict | None = None) -> dict[str, DataFrame]:
+                       properties: dict | None = None, push_filters: bool = True) -> dict[str, DataFrame]:
     """The eight course-database tables, each split on its first column."""
-    return {name: read_jdbc_table(spark, url, name, FIRST_COLUMNS[name], num_partitions, properties)
+    return {name: read_jdbc_table(spark, url, name, FIRST_COLUMNS[name], num_partitions, properties,
+                                  push_filters=push_filters)
             for name in COURSE_TABLES}
 
 
