@@ -16,6 +16,7 @@ from attainlens.operators import assessments as A
 from attainlens.operators import clickstream as C
 from attainlens.operators import features as FT
 from attainlens.operators import model as M
+from attainlens.operators.numbering import positions_in_order
 from attainlens.plans.assessment_jobs import RETRAIN_AS_OF
 from attainlens.plans.snapshot_jobs import STORED_DAY, scoring_features
 from attainlens.schemas import K, LABEL, SCALED_FEATURES
@@ -147,10 +148,30 @@ def _model_report(spark: SparkSession, tables_dir: str, as_of, path: str, labels
         F.avg(F.when(F.col("is_test"), hit)).alias("test_accuracy"))
 
 
+def appended_history(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+    """The training history with the new semester's rows appended, in the
+    history layout: ``row_no`` (a row's index within its class block, as the
+    history's index restarts per class), the 13 scaled features, the label."""
+    history = _history(spark, tables_dir).select("row_no", *SCALED_FEATURES,
+                                                 F.col(LABEL).cast("bigint").alias(LABEL))
+    new = retrain_feature_matrix(spark, tables_dir, as_of)
+    numbered = positions_in_order(new, ["class_id"], [F.col("user_id").asc()], "_pos")
+    new_rows = numbered.select((F.col("_pos") - 1).alias("row_no"), *SCALED_FEATURES,
+                               F.col(LABEL).cast("bigint").alias(LABEL))
+    return history.unionByName(new_rows)
+
+
 def semester_retrain_job(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
-                         model_dir: str | None = None) -> DataFrame:
-    """The once-a-semester job: matrix, union with history, fit, save."""
-    return train_level_classifier(spark, tables_dir, as_of, model_dir)
+                         model_dir: str | None = None, history_dir: str | None = None) -> DataFrame:
+    """The once-a-semester job: build the matrix, append it to the history
+    (written as ``training_history_<day>`` for the next semester), fit the
+    classifier on the appended rows and save it under its training date."""
+    day = _day_key(as_of)
+    target = f"{(history_dir or work_path(spark, 'history')).rstrip('/')}/training_history_{day}"
+    appended_history(spark, tables_dir, as_of).write.mode("overwrite").parquet(target)
+    report = train_level_classifier(spark, tables_dir, as_of, model_dir)
+    written = spark.read.parquet(target).count()
+    return report.withColumn("history_path", F.lit(target)).withColumn("history_rows", F.lit(written))
 
 
 def predict_levels(spark: SparkSession, tables_dir: str, day: int = STORED_DAY,
