@@ -2,7 +2,7 @@
 
     python -m attainlens.cli daily   --tables T --store S --day 20240429 [--bootstrap]
     python -m attainlens.cli repair  --tables T --store S --day 20240422
-    python -m attainlens.cli retrain --tables T --models M --as-of "2024-05-31 00:00"
+    python -m attainlens.cli retrain --tables T --models M --history H --as-of "2024-05-31 00:00"
     python -m attainlens.cli lookup  --store S --day 20240429 [--class-id 170005] --out O
     python -m attainlens.cli land    --incoming I --table E --progress P
 
@@ -46,9 +46,10 @@ def main(argv: list[str] | None = None) -> int:
     repair.add_argument("--store", required=True)
     repair.add_argument("--day", type=int, required=True)
 
-    retrain = sub.add_parser("retrain", help="fit and save the level classifier")
+    retrain = sub.add_parser("retrain", help="append the semester to the history, fit and save the classifier")
     retrain.add_argument("--tables", required=True)
     retrain.add_argument("--models", required=True)
+    retrain.add_argument("--history", help="folder for the appended training history")
     retrain.add_argument("--as-of", required=True)
 
     lookup = sub.add_parser("lookup", help="one day's predictions, for a class or all")
@@ -76,8 +77,9 @@ def main(argv: list[str] | None = None) -> int:
         from attainlens.plans.daily import repair_gap
         print(json.dumps({"repaired": repair_gap(spark, args.tables, args.store, args.day)}))
     elif args.command == "retrain":
-        from attainlens.plans.training_jobs import train_level_classifier
-        report = train_level_classifier(spark, args.tables, as_of=args.as_of, model_dir=args.models)
+        from attainlens.plans.training_jobs import semester_retrain_job
+        report = semester_retrain_job(spark, args.tables, as_of=args.as_of, model_dir=args.models,
+                                      history_dir=args.history)
         print(json.dumps(report.first().asDict()))
     elif args.command == "lookup":
         from attainlens.plans.daily import lookup_predictions
