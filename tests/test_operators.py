@@ -263,3 +263,24 @@ def test_date_keys_and_student_order(spark):
                              (1, 7, 10, 3, 5, 3, 3, None, None, None)])
     got = [(r["user_id"], r["submission_id"]) for r in A.order_by_student(rows).collect()]
     assert got == [(1, 2), (1, 3), (2, 1)]
+
+
+def test_feature_array_rejects_null_features(spark):
+    import pytest
+    from attainlens.schemas import SCALED_FEATURES
+    row = [0.5] * 12 + [None]
+    df = spark.createDataFrame([(*row, 3)], ", ".join(f"{c} double" for c in SCALED_FEATURES) + ", maxlevel int")
+    with pytest.raises(Exception):
+        FT.feature_array(df).collect()
+    ok = spark.createDataFrame([(*([0.5] * 13), 3)], df.schema)
+    assert FT.feature_array(ok).first()["features"] == [0.5] * 13
+
+
+def test_replace_day_with_no_rows(spark, scratch):
+    from attainlens.sources import store as ST
+    schema = "date_today int, v int"
+    ST.write_days(spark.createDataFrame([(1, 10), (1, 11), (2, 20)], schema), scratch)
+    ST.replace_day(spark.createDataFrame([], schema), scratch, 1)
+    assert ST.day_complete(spark, scratch, 1) and ST.day_complete(spark, scratch, 2)
+    full = ST.read_table_days(spark, scratch, spark.createDataFrame([], schema).schema)
+    assert sorted((r["date_today"], r["v"]) for r in full.collect()) == [(2, 20)]
