@@ -74,11 +74,14 @@ def required_level_extract(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_
 
 
 def classes_with_live_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes kept by the sibling rule: an active class (live, with a live
+    activity) and every class sharing its code, semester and type."""
     t = CourseTables(spark, tables_dir)
     return A.classes_with_live_activities(t["classes"], t["activities"])
 
 
 def recent_activities(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF) -> DataFrame:
+    """Activities started within the four-month lookback before ``as_of``, deleted ones included."""
     return A.recent_activities(CourseTables(spark, tables_dir)["activities"], as_of)
 
 
@@ -90,11 +93,14 @@ def _attached(spark: SparkSession, tables_dir: str, as_of, dedupe: bool = False)
 
 def attach_required_level(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF,
                           dedupe: bool = False) -> DataFrame:
+    """Ongoing facts with each criterion's required level joined on the
+    criterion alone; ``dedupe`` joins distinct (criterion, level) pairs."""
     return _attached(spark, tables_dir, as_of, dedupe)
 
 
 def assessment_rows(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF,
                     wrap_days: bool = True) -> DataFrame:
+    """The working assessment rows: attached facts plus pass flag, seconds early and seconds spent."""
     return A.assessment_rows(_attached(spark, tables_dir, as_of), wrap_days)
 
 
@@ -108,30 +114,36 @@ def assessment_order(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF) ->
 
 
 def multi_activity_classes(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+    """Classes chosen for retraining: their facts cover more than one distinct activity."""
     return A.multi_activity_classes(_facts(spark, tables_dir, as_of))
 
 
 def first_assessment_values(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+    """Per enrolment, the first non-null value of each assessment column in assessment order."""
     rows = A.with_expectation_met(_attached(spark, tables_dir, as_of))
     return A.first_assessment_values(rows)
 
 
 def training_summary(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
                      scope: str = "first") -> DataFrame:
+    """Per enrolment, the assessment features and label used for retraining (``scope`` 'first' or 'all')."""
     rows = A.with_expectation_met(_attached(spark, tables_dir, as_of))
     return A.training_summary(rows, scope)
 
 
 def unmatched_required_levels(spark: SparkSession, tables_dir: str, as_of=DAILY_AS_OF) -> DataFrame:
+    """Per class: facts without a required level, and criteria whose required levels multiply facts."""
     t = CourseTables(spark, tables_dir)
     facts = A.materialize(A.assessment_facts(t, as_of=as_of))
     return A.unmatched_required_levels(facts, A.required_levels(t, facts))
 
 
 def mid_course_due(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+    """Per class, the due date halfway through its fact rows: the end of the class's first half."""
     return A.mid_course_due(_facts(spark, tables_dir, as_of))
 
 
 def class_first_half_windows(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+    """Per retraining class, the UTC export-hour window of its first half."""
     facts = _facts(spark, tables_dir, as_of, reused=True)
     return A.class_first_half_windows(facts, A.multi_activity_classes(facts), A.mid_course_due(facts))

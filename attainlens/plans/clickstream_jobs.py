@@ -28,19 +28,23 @@ def url_signal_rows_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def local_day_events(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The export rows of one local day, decided by the hourly file they arrived in."""
     return C.local_day_events(page_events(spark, tables_dir), day).select(*PAGE_EVENT_COLUMNS)
 
 
 def view_numbering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each enrolment's page-load signal rows numbered from 1 in device-time order."""
     signals = C.signal_rows(page_events(spark, tables_dir), "product", keep=("client_event_time",))
     return C.view_numbering(signals).select("user_id", "class_id", "event_id", "site", "view_number")
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per local export day: rows, page loads, late deliveries, clocks ahead and repeats."""
     return C.late_arrival_profile(page_events(spark, tables_dir))
 
 
 def event_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export flattened to the 21 columns the jobs use."""
     return C.flatten_events(page_events(spark, tables_dir))
 
 

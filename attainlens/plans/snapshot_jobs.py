@@ -27,11 +27,13 @@ STORED_DAY = 20240428
 
 
 def previous_day(day_key: int, days: int = 1) -> str:
+    """The ``yyyy-MM-dd`` date ``days`` before run day ``day_key``."""
     d = datetime.strptime(str(int(day_key)), "%Y%m%d") - timedelta(days=days)
     return d.strftime("%Y-%m-%d")
 
 
 def run_moment(day_key: int) -> str:
+    """Midnight (local) of run day ``day_key``: the moment the day's extract is taken."""
     d = datetime.strptime(str(int(day_key)), "%Y%m%d")
     return d.strftime("%Y-%m-%d 00:00:00")
 
@@ -81,6 +83,7 @@ def increment_consistency_check(spark: SparkSession, tables_dir: str, day: int =
 
 
 def collect_history_lists(spark: SparkSession, tables_dir: str, day: int = STORED_DAY) -> DataFrame:
+    """A stored day's measures as aligned lists per enrolment, in write order."""
     stored = S.day_rows(read_table(spark, tables_dir, "daily_snapshots"), day)
     return S.collect_history_lists(stored)
 

@@ -83,22 +83,26 @@ def training_rows(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) ->
 
 
 def feature_vector_assembly(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+    """The training set as model-ordered feature arrays with their labels."""
     return FT.feature_array(training_set_union(spark, tables_dir, as_of))
 
 
 def seeded_random_split(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """The training rows split 80/20 by a seeded hash of their stable row ids."""
     rows = training_rows(spark, tables_dir)
     return M.random_split(rows, 0.2, seed).select(
         "row_id", F.col(LABEL).alias("label"), "is_test")
 
 
 def stratified_split_exact(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """The training rows split 75/25 within each label with exact per-label test counts."""
     rows = training_rows(spark, tables_dir)
     return M.stratified_split_exact(rows, 0.25, seed).select(
         "row_id", F.col(LABEL).alias("label"), "is_test")
 
 
 def stratified_split_approx(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
+    """The training rows split about 75/25 within each label by per-row seeded sampling."""
     rows = training_rows(spark, tables_dir)
     return M.stratified_split_approx(rows, 0.25, seed).select(
         "row_id", F.col(LABEL).alias("label"), "is_test")
