@@ -108,3 +108,11 @@ def test_dated_extract_is_ordered_and_replaced(spark, sf001, scratch):
                 keys.append((int(rec["class_id"]), int(rec["activity_id"]), rec["slug"],
                              rec["submitted_at"] or ""))
     assert keys == sorted(keys) and len(keys) == facts.count()
+
+
+def test_site_is_the_decoded_base_name(spark, scratch):
+    # Made-up file names with a blank and a plus sign.
+    _write(os.path.join(scratch, "2024-01-10 03+a.json"), LINES[:1])
+    _write(os.path.join(scratch, "2024-01-10_05%.json.gz"), LINES[:1], gz=True)
+    got = sorted(r["site"] for r in E.read_events(spark, scratch).collect())
+    assert got == ["2024-01-10 03+a.json", "2024-01-10_05%.json"]
