@@ -70,17 +70,21 @@ def seconds_early(submitted_at: Column | str, due_date: Column | str) -> Column:
     return F.coalesce(F.floor(diff / F.lit(1_000_000)).cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def spent_seconds(spent_time: Column | str, wrap_days: bool = True) -> Column:
+def spent_seconds(spent_time: Column | str, wrap_days: bool = True, numeric: bool = False) -> Column:
     """Seconds of an ``H:MM:SS`` duration (hours may pass 23; ``N day(s), H:MM:SS``
     is accepted too).  Missing or unreadable text gives 0.  With ``wrap_days``
     only the seconds within the day count, so ``25:00:00`` gives 3600.
+    ``numeric=True`` reads a column that already holds seconds.
     """
     t = _c(spent_time)
-    days = F.coalesce(F.regexp_extract(t, _DURATION, 1).try_cast("bigint"), F.lit(0))
-    h = F.regexp_extract(t, _DURATION, 2).try_cast("bigint")
-    m = F.regexp_extract(t, _DURATION, 3).try_cast("bigint")
-    s = F.regexp_extract(t, _DURATION, 4).try_cast("bigint")
-    total = days * SECONDS_PER_DAY + h * 3600 + m * 60 + s
+    if numeric:
+        total = F.floor(t.try_cast("double")).cast("bigint")
+    else:
+        days = F.coalesce(F.regexp_extract(t, _DURATION, 1).try_cast("bigint"), F.lit(0))
+        h = F.regexp_extract(t, _DURATION, 2).try_cast("bigint")
+        m = F.regexp_extract(t, _DURATION, 3).try_cast("bigint")
+        s = F.regexp_extract(t, _DURATION, 4).try_cast("bigint")
+        total = days * SECONDS_PER_DAY + h * 3600 + m * 60 + s
     if wrap_days:
         total = F.pmod(total, F.lit(SECONDS_PER_DAY))
     return F.coalesce(total, F.lit(0)).cast("bigint")

@@ -284,3 +284,10 @@ def test_replace_day_with_no_rows(spark, scratch):
     assert ST.day_complete(spark, scratch, 1) and ST.day_complete(spark, scratch, 2)
     full = ST.read_table_days(spark, scratch, spark.createDataFrame([], schema).schema)
     assert sorted((r["date_today"], r["v"]) for r in full.collect()) == [(2, 20)]
+
+
+def test_spent_seconds_from_numeric_column(spark):
+    df = spark.createDataFrame([(605.0,), (90000.0,), (None,)], "s double")
+    got = [tuple(r) for r in df.select(spent_seconds("s", numeric=True),
+                                        spent_seconds("s", False, numeric=True)).collect()]
+    assert got == [(605, 605), (3600, 90000), (0, 0)]
