@@ -13,6 +13,7 @@ word *i*.  Long words are merged one by one with the same tree in plain lists.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import unicodedata
@@ -246,6 +247,7 @@ def loaded(definition: str, purpose: str) -> tuple[WordBpe, dict]:
     if key not in _LOADED:
         _LOADED.clear()
         _LOADED[key] = WordBpe(definition), {}
+        gc.set_threshold(500_000, 20, 100)  # the cache holds very many objects, and none in cycles
     return _LOADED[key]
 
 
