@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--scaling", choices=["global", "per_class"], default="global")
     daily.add_argument("--events-store", help="day-partitioned event table to read the day from")
 
+    daily.add_argument("--database", help="JDBC URL of the course database, read instead of the tables' course files")
+
     repair = sub.add_parser("repair", help="rebuild the missed snapshot before a run day")
     repair.add_argument("--tables", required=True)
     repair.add_argument("--store", required=True)
@@ -69,9 +71,11 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "daily":
         from attainlens.plans.daily import run_daily
+        from attainlens.sources.tables import CourseTables
+        course = CourseTables.from_database(spark, args.database) if args.database else None
         out = run_daily(spark, args.tables, args.store, args.day, bootstrap=args.bootstrap,
                         mode=args.mode, model_dir=args.models, scaling=args.scaling,
-                        event_store=args.events_store)
+                        event_store=args.events_store, course=course)
         print(json.dumps({"day": args.day, "predictions": out.count()}))
     elif args.command == "repair":
         from attainlens.plans.daily import repair_gap

@@ -1,7 +1,7 @@
 """Identifier normalisation.
 
-Sources spell the same id as ``18234``, ``18234.0``, `` 18234 `` or
-``+18234``.  ``canonical_id`` maps every whole-number spelling to one
+Sources spell the same id as ``18234``, ``18234.0``, ``1.8234E4``,
+`` 18234 `` or ``+18234``.  ``canonical_id`` maps every whole-number spelling to one
 ``bigint`` and anything else (``abc``, ``12.5``, empty text) to null, never
 raising, so that sources join on equal values.
 """
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 def canonical_id(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     text = F.trim(c.cast("string"))
-    dec = text.try_cast("decimal(38,10)")
-    whole = dec == F.floor(dec)
-    return F.when(whole, F.floor(dec).try_cast("bigint")).cast("bigint")
+    # The text decides whether the number is whole: a cast to decimal would round a long fraction away.
+    plain = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1).try_cast("bigint")
+    power = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?[eE][+-]?[0-9]+$"), text.try_cast("double"))
+    return F.coalesce(plain, F.when(power == F.floor(power), power.try_cast("bigint")))
 
 
 def digits_only(col: Column | str) -> Column:

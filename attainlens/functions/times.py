@@ -29,14 +29,23 @@ def export_hour(site: Column | str = "site") -> Column:
                   F.to_timestamp_ntz(F.substring(s, 1, 13), F.lit("yyyy-MM-dd_HH")))
 
 
+def clock_micros(ntz: Column | str) -> Column:
+    """Microseconds from 1970 to a zoneless time, by its own clock; no time zone plays a part."""
+    c = _c(ntz)
+    seconds = F.unix_date(c.cast("date")).cast("bigint") * SECONDS_PER_DAY + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def ntz_utc_to_instant(ntz_utc: Column | str) -> Column:
     """A zoneless UTC wall-clock time as an instant (``timestamp``)."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _c(ntz_utc)).cast("timestamp")
+    return F.timestamp_micros(clock_micros(_c(ntz_utc).cast("timestamp_ntz")))
 
 
 def instant_to_ntz_utc(ts: Column | str) -> Column:
     """An instant as its zoneless UTC wall-clock time."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_c(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def export_hour_instant(site: Column | str = "site") -> Column:
@@ -65,8 +74,8 @@ def export_day(site: Column | str = "site", tz: str = LOCAL_TZ) -> Column:
 def seconds_early(submitted_at: Column | str, due_date: Column | str) -> Column:
     """Seconds from submission to deadline; negative when late, 0 when either is missing."""
     sub, due = _c(submitted_at), _c(due_date)
-    # Subtract as UTC wall clocks so a session zone with DST cannot shift it.
-    diff = F.unix_micros(ntz_utc_to_instant(due)) - F.unix_micros(ntz_utc_to_instant(sub))
+    # By the clock, so a session zone with DST cannot shift it.
+    diff = clock_micros(due) - clock_micros(sub)
     return F.coalesce(F.floor(diff / F.lit(1_000_000)).cast("bigint"), F.lit(0).cast("bigint"))
 
 

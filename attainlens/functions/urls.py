@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from attainlens.schemas import (
-    ACTIVITY_LIST_PATTERN, ACTIVITY_OR_QUIZ_PATTERN, ACTIVITY_PATTERN,
+    ACTIVITY_LIST_ENDING, ACTIVITY_OR_QUIZ_PATTERN, ACTIVITY_PATTERN,
     CLASS_PATTERN, MATERIAL_PATTERN, SUBMIT_PATTERN,
 )
 
@@ -53,7 +53,7 @@ def submit_matches(url: Column | str) -> Column:
 
 def is_activity_list(url: Column | str) -> Column:
     """True when the URL ends with ``/activity``; false for a null URL."""
-    return F.coalesce(_c(url).rlike(ACTIVITY_LIST_PATTERN), F.lit(False))
+    return F.coalesce(_c(url).endswith(ACTIVITY_LIST_ENDING), F.lit(False))
 
 
 def first_activity_id(url: Column | str) -> Column:

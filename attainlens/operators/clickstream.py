@@ -161,7 +161,7 @@ def signal_rows(events: DataFrame, repeats: str = "product",
         *keep)
 
 
-def _counter_aggs(distinct: str = "exact", rsd: float = 0.01) -> list[Column]:
+def _counter_aggs(distinct: str = "exact", lg_k: int = 12) -> list[Column]:
     counts = [
         F.count(F.when(F.col("activity_list"), F.lit(1))).alias("activity_page_view"),
         F.count("material").alias("material_view"),
@@ -170,8 +170,8 @@ def _counter_aggs(distinct: str = "exact", rsd: float = 0.01) -> list[Column]:
         F.count(F.lit(1)).alias("class_view_count"),
     ]
     if distinct == "approx":
-        counts += [F.approx_count_distinct("activity_id", rsd).alias("specific_activity_view"),
-                   F.approx_count_distinct("session_id", rsd).alias("session_id_count")]
+        counts += [F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(lg_k))).alias(name) for c, name in (
+            ("activity_id", "specific_activity_view"), ("session_id", "session_id_count"))]
     else:
         counts += [F.count_distinct("activity_id").alias("specific_activity_view"),
                    F.count_distinct("session_id").alias("session_id_count")]
@@ -183,14 +183,15 @@ def keyed(signals: DataFrame) -> DataFrame:
     return signals.where(F.col("user_id").isNotNull() & F.col("class_id").isNotNull())
 
 
-def engagement(signals: DataFrame, distinct: str = "exact", rsd: float = 0.01) -> DataFrame:
+def engagement(signals: DataFrame, distinct: str = "exact", lg_k: int = 12) -> DataFrame:
     """Seven counters per enrolment over all given signal rows.
 
-    ``distinct='approx'`` estimates the two distinct counts with HyperLogLog++
-    (fixed-size state per key, so one very large key costs no more than a
-    small one); the other counters stay exact.
+    ``distinct='approx'`` estimates the two distinct counts with HLL sketches of
+    ``2**lg_k`` registers (12: about 1.6% standard error).  A sketch of few
+    values stays small, and one of very many is bounded; the other counters
+    stay exact.
     """
-    return keyed(signals).groupBy(*K).agg(*_counter_aggs(distinct, rsd))
+    return keyed(signals).groupBy(*K).agg(*_counter_aggs(distinct, lg_k))
 
 
 def period_engagement(signals: DataFrame, distinct: str = "per_file") -> DataFrame:
@@ -202,7 +203,16 @@ def period_engagement(signals: DataFrame, distinct: str = "per_file") -> DataFra
     """
     if distinct != "per_file":
         return engagement(signals, distinct)
-    per_file = keyed(signals).groupBy(*K, "site").agg(*_counter_aggs("exact"))
+    return sum_files(file_engagement(signals))
+
+
+def file_engagement(signals: DataFrame) -> DataFrame:
+    """The seven counters per enrolment and hourly file."""
+    return keyed(signals).groupBy(*K, "site").agg(*_counter_aggs("exact"))
+
+
+def sum_files(per_file: DataFrame) -> DataFrame:
+    """Per-file counters summed per enrolment."""
     return per_file.groupBy(*K).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
 
 

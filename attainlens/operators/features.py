@@ -45,7 +45,8 @@ def _min_max(df: DataFrame, by: list[str]) -> DataFrame:
 
 def _scaled(raw: str):
     x, lo, hi = _q(raw).cast("double"), F.col(f"`_lo_{raw}`"), F.col(f"`_hi_{raw}`")
-    return F.coalesce(F.try_divide(x - lo, hi - lo), F.lit(0.0))
+    # A null value stays null, so that it is noticed where features are assembled.
+    return F.when(x.isNotNull() & (hi == lo), F.lit(0.0)).otherwise(F.try_divide(x - lo, hi - lo))
 
 
 def scale_global(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -85,7 +86,7 @@ def window_span_filter(events: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def events_in_class_windows(signals: DataFrame, windows: DataFrame) -> DataFrame:
-    """Signal rows whose export hour lies in their own class's window ``[lo, hi)``."""
+    """Signal rows, or counts per file, whose export hour lies in their own class's window ``[lo, hi)``."""
     hour = export_hour_instant("site")
     w = windows.select("class_id", "lo", "hi")
     return (signals.withColumn("_hour", hour).join(w, "class_id")

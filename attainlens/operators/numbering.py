@@ -51,11 +51,12 @@ def positions_in_order(df: DataFrame, keys: list[str], order: list[Column],
     tails = (ranged.join(F.broadcast(edges), "_pid")
              .where(F.col("_grp").eqNullSafe(F.col("_last")))
              .groupBy("_pid", "_last").agg(F.count(F.lit(1)).alias("_tail")))
-    e, tl = edges.alias("e"), tails.alias("t")
-    offsets = (e.join(tl, F.col("t._last").eqNullSafe(F.col("e._first"))
-                      & (F.col("t._pid") < F.col("e._pid")), "left")
-               .groupBy(F.col("e._pid").alias("_pid"), F.col("e._first").alias("_first"))
-               .agg(F.coalesce(F.sum("t._tail"), F.lit(0)).alias("_offset")))
+    # What earlier partitions hold of each partition's first group: a running sum over at most two rows a partition.
+    events = tails.select(F.col("_last").alias("_g"), "_pid", "_tail", F.lit(False).alias("_ask")).union(
+        edges.select("_first", "_pid", F.lit(0).cast("bigint"), F.lit(True)))
+    earlier = Window.partitionBy("_g").orderBy("_pid").rangeBetween(Window.unboundedPreceding, -1)
+    offsets = (events.withColumn("_offset", F.coalesce(F.sum("_tail").over(earlier), F.lit(0))).where("_ask")
+               .select("_pid", F.col("_g").alias("_first"), "_offset"))
 
     out = local.join(F.broadcast(offsets), "_pid")
     pos = F.col("_local") + F.when(F.col("_grp").eqNullSafe(F.col("_first")), F.col("_offset")).otherwise(0)

@@ -8,30 +8,40 @@ from __future__ import annotations
 
 def _facts_cte(activity_filter: str, semester_filter: str = "TRUE") -> str:
     return f"""
-active_keys AS (
-  SELECT DISTINCT lower(rtrim(c.code)) AS code_key, c.semester_id, c.type
-  FROM classes c
-  WHERE c.deleted_at IS NULL
-    AND EXISTS (SELECT 1 FROM activities x WHERE x.class_id = c.id AND x.deleted_at IS NULL)
+live_activities AS (SELECT * FROM activities WHERE deleted_at IS NULL),
+live_classes AS (SELECT *, lower(rtrim(code)) AS code_key FROM classes WHERE deleted_at IS NULL),
+teaching AS (
+  SELECT DISTINCT code_key, semester_id, type
+  FROM live_classes SEMI JOIN live_activities ON live_activities.class_id = live_classes.id
+),
+chosen_classes AS (
+  SELECT id AS class_id, semester_id FROM live_classes SEMI JOIN teaching USING (code_key, semester_id, type)
+  WHERE type = 'obem'
+),
+named_classes AS (
+  SELECT class_id, s.slug FROM chosen_classes JOIN semesters s ON s.id = semester_id WHERE {semester_filter}
+),
+outcomes AS (
+  SELECT id AS outcome, course_id, clo_id, class_id FROM course_outcomes WHERE type = 'ulti' AND deleted_at IS NULL
+),
+tasks AS (
+  SELECT id AS activity_id, class_id, type, start_date, due_date FROM activities a WHERE {activity_filter}
+),
+graded_criteria AS (SELECT id AS cri_id, clo_id AS outcome FROM criterias WHERE deleted_at IS NULL),
+levels AS (SELECT id AS cri_level_id, level FROM cri_levels WHERE deleted_at IS NULL),
+handed_in AS (
+  SELECT id AS submission_id, user_id, activity_id, submitted_at, spent_time
+  FROM activity_submissions WHERE deleted_at IS NULL
+),
+grades AS (
+  SELECT user_id, activity_id, cri_id, outcome, level
+  FROM act_sub_points JOIN graded_criteria USING (cri_id) JOIN levels USING (cri_level_id)
 ),
 facts AS (
-  SELECT DISTINCT co.course_id, co.clo_id, co.class_id, g.user_id, g.activity_id, g.cri_id,
-         s.slug, a.type, a.start_date, sub.id AS submission_id, sub.submitted_at,
-         sub.spent_time, a.due_date, cl.level
-  FROM classes c
-  JOIN semesters s ON s.id = c.semester_id
-  JOIN course_outcomes co ON co.class_id = c.id
-  JOIN activities a ON a.class_id = c.id
-  JOIN act_sub_points g ON g.activity_id = a.id
-  JOIN criterias cri ON cri.id = g.cri_id AND cri.clo_id = co.id AND cri.deleted_at IS NULL
-  JOIN activity_submissions sub
-    ON sub.activity_id = a.id AND sub.user_id = g.user_id AND sub.deleted_at IS NULL
-  JOIN cri_levels cl ON cl.id = g.cri_level_id AND cl.deleted_at IS NULL
-  WHERE c.type = 'obem' AND co.type = 'ulti' AND c.deleted_at IS NULL AND co.deleted_at IS NULL
-    AND ({activity_filter}) AND ({semester_filter})
-    AND EXISTS (SELECT 1 FROM active_keys k
-                WHERE k.code_key = lower(rtrim(c.code)) AND k.semester_id = c.semester_id
-                  AND k.type = c.type)
+  SELECT DISTINCT course_id, clo_id, class_id, user_id, activity_id, cri_id, slug, type, start_date, submission_id,
+         submitted_at, spent_time, due_date, level
+  FROM grades JOIN handed_in USING (user_id, activity_id) JOIN tasks USING (activity_id)
+  JOIN outcomes USING (outcome, class_id) JOIN named_classes USING (class_id)
 )"""
 
 
@@ -43,13 +53,14 @@ DAILY = "2024-04-29 00:00:00"
 RETRAIN = "2024-05-31 00:00:00"
 
 _REQUIRED = """
+flagged AS (SELECT id AS cri_levels_id, cri_id, level, flag FROM cri_levels WHERE flag = 1 AND deleted_at IS NULL),
+uses AS (
+  SELECT DISTINCT cri_id, activity_id FROM act_sub_points
+  SEMI JOIN activities ON activities.id = act_sub_points.activity_id
+),
 required AS (
-  SELECT DISTINCT l.id AS cri_levels_id, l.cri_id, l.level, l.flag, a.id AS activity_id
-  FROM cri_levels l
-  JOIN act_sub_points g ON g.cri_id = l.cri_id
-  JOIN activities a ON a.id = g.activity_id
-  WHERE l.deleted_at IS NULL AND l.flag = 1
-    AND l.cri_id IN (SELECT cri_id FROM facts)
+  SELECT DISTINCT cri_levels_id, cri_id, level, flag, activity_id
+  FROM flagged JOIN uses USING (cri_id) SEMI JOIN facts USING (cri_id)
 )"""
 
 _ATTACHED = """

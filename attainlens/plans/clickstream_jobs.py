@@ -59,10 +59,10 @@ def period_engagement_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.engagement(C.signal_rows(page_events(spark, tables_dir), "product"))
 
 
-def approx_session_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_session_counts(spark: SparkSession, tables_dir: str, lg_k: int = 12) -> DataFrame:
     """Estimated distinct sessions and activities per enrolment over the whole export."""
     counts = C.engagement(C.signal_rows(page_events(spark, tables_dir), "product"),
-                          distinct="approx", rsd=rsd)
+                          distinct="approx", lg_k=lg_k)
     return counts.select("user_id", "class_id", "session_id_count",
                          "specific_activity_view", "class_view_count")
 

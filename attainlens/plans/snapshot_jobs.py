@@ -56,8 +56,9 @@ def _day_engagement(spark: SparkSession, tables_dir: str, day_key: int,
 
 
 def _day_increment(spark: SparkSession, tables_dir: str, day_key: int,
-                   engagement: DataFrame | None = None, event_store: str | None = None) -> DataFrame:
-    t = CourseTables(spark, tables_dir)
+                   engagement: DataFrame | None = None, event_store: str | None = None,
+                   course: CourseTables | None = None) -> DataFrame:
+    t = course or CourseTables(spark, tables_dir)
     facts = A.materialize(A.assessment_facts(t, as_of=run_moment(day_key)))
     rows = A.assessment_rows(A.attach_required_level(facts, A.required_levels(t, facts)))
     eng = engagement if engagement is not None else _day_engagement(spark, tables_dir, day_key, event_store)
@@ -65,10 +66,13 @@ def _day_increment(spark: SparkSession, tables_dir: str, day_key: int,
 
 
 def daily_increment_join(spark: SparkSession, tables_dir: str, day: int = RUN_DAY,
-                         event_store: str | None = None) -> DataFrame:
+                         event_store: str | None = None, course: CourseTables | None = None) -> DataFrame:
     """Run day D's increment: assessment rows (as of D) of enrolments with page
-    loads on local day D-1, the day's counters on each one's first row."""
-    return _day_increment(spark, tables_dir, day, event_store=event_store)
+    loads on local day D-1, the day's counters on each one's first row.
+
+    ``course`` replaces the tables folder's course tables, for example by those
+    of the database itself (``CourseTables.from_database``)."""
+    return _day_increment(spark, tables_dir, day, event_store=event_store, course=course)
 
 
 def increment_consistency_check(spark: SparkSession, tables_dir: str, day: int = RUN_DAY) -> DataFrame:
@@ -77,7 +81,7 @@ def increment_consistency_check(spark: SparkSession, tables_dir: str, day: int =
     engagement = C.engagement(C.signal_rows(day_rows, "product"))
     increment = _day_increment(spark, tables_dir, day, engagement)
     loads = (C.page_loads(day_rows)
-             .select("user_id", F.explode_outer(class_ids("event_properties.CURRENT_URL")).alias("class_id"))
+             .select("user_id", F.explode_outer(F.array_distinct(class_ids("event_properties.CURRENT_URL"))).alias("class_id"))
              .select("user_id", F.col("class_id").try_cast("bigint").alias("class_id")))
     return S.increment_check(engagement, increment, loads)
 

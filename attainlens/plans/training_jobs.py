@@ -8,25 +8,32 @@ dated on or before its day.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attainlens.functions.times import export_hour, local_to_utc
 from attainlens.operators import assessments as A
 from attainlens.operators import clickstream as C
 from attainlens.operators import features as FT
 from attainlens.operators import model as M
 from attainlens.operators.numbering import positions_in_order
 from attainlens.plans.assessment_jobs import RETRAIN_AS_OF
-from attainlens.plans.snapshot_jobs import STORED_DAY, scoring_features
+from attainlens.plans.snapshot_jobs import STORED_DAY, run_moment, scoring_features
 from attainlens.schemas import K, LABEL, SCALED_FEATURES
 from attainlens.session import work_path
 from attainlens.sources.tables import CourseTables, page_events, read_table
 
 
-def _retrain_inputs(spark: SparkSession, tables_dir: str, as_of):
+def _retrain_inputs(spark: SparkSession, tables_dir: str, as_of, known_only: bool = False):
     t = CourseTables(spark, tables_dir)
-    facts = A.materialize(A.assessment_facts(t, as_of=as_of))
+    facts = A.assessment_facts(t, as_of=as_of)
+    if known_only:
+        moment = F.lit(A.moment_text(as_of)).cast("timestamp_ntz")
+        facts = facts.where(F.col("submitted_at").isNull() | (F.col("submitted_at") < moment))
+    facts = A.materialize(facts)
     classes = A.materialize(A.multi_activity_classes(facts))
     return t, facts, classes
 
@@ -41,21 +48,33 @@ def first_half_engagement(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS
     _, facts, classes = _retrain_inputs(spark, tables_dir, as_of)
     windows = A.materialize(A.class_first_half_windows(facts, classes, A.mid_course_due(facts)))
     events = FT.window_span_filter(page_events(spark, tables_dir), windows)
+    return _window_engagement(events, windows, distinct)
+
+
+def _window_engagement(events: DataFrame, windows: DataFrame, distinct: str = "per_file") -> DataFrame:
+    """Counters inside each class's window.  Per-file counts are made before the windows are joined, so what the
+    join moves is one row per enrolment and file, never the clickstream."""
     signals = C.signal_rows(events, "product")
+    if distinct == "per_file":
+        return C.sum_files(FT.events_in_class_windows(C.file_engagement(signals), windows))
     return C.period_engagement(FT.events_in_class_windows(signals, windows), distinct)
 
 
-def retrain_feature_matrix(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+def retrain_feature_matrix(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
+                           known_only: bool = False) -> DataFrame:
     """First-half features per enrolment of each multi-activity class, scaled
-    within the class, with the first achieved level as label."""
-    t, facts, classes = _retrain_inputs(spark, tables_dir, as_of)
+    within the class, with the first achieved level as label.
+
+    ``known_only`` leaves out submissions and export hours from ``as_of`` on."""
+    t, facts, classes = _retrain_inputs(spark, tables_dir, as_of, known_only)
     attached = A.attach_required_level(facts, A.required_levels(t, facts))
     rows = A.with_expectation_met(attached).join(classes.select("class_id"), "class_id", "left_semi")
     summary = A.training_summary(rows, "first")
     windows = A.materialize(A.class_first_half_windows(facts, classes, A.mid_course_due(facts)))
     events = FT.window_span_filter(page_events(spark, tables_dir), windows)
-    signals = C.signal_rows(events, "product")
-    engagement = C.period_engagement(FT.events_in_class_windows(signals, windows), "per_file")
+    if known_only:
+        events = events.where(export_hour("site") < local_to_utc(F.lit(A.moment_text(as_of)).cast("timestamp_ntz")))
+    engagement = _window_engagement(events, windows)
     joined = FT.training_features(summary, engagement)
     return FT.scale_per_class(joined, keep=[*K, LABEL]).select(*K, *SCALED_FEATURES, LABEL)
 
@@ -70,11 +89,13 @@ def training_set_union(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF
     return FT.training_set(_history(spark, tables_dir), new)
 
 
-def training_rows(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+def training_rows(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF, new: DataFrame | None = None,
+                  history: DataFrame | None = None) -> DataFrame:
     """The training set with stable row ids (history by file position, then
-    new rows by class and student)."""
-    new = retrain_feature_matrix(spark, tables_dir, as_of)
-    h, n = M.with_row_ids(_history(spark, tables_dir), new)
+    new rows by class and student).  ``new`` is the matrix if it has been built
+    already, ``history`` an appended history to use instead of the table."""
+    new = new if new is not None else retrain_feature_matrix(spark, tables_dir, as_of)
+    h, n = M.with_row_ids(history if history is not None else _history(spark, tables_dir), new)
 
     def shape(df: DataFrame, origin: str) -> DataFrame:
         return df.select("row_id", *[F.col(c).cast("double").alias(c) for c in SCALED_FEATURES],
@@ -108,40 +129,40 @@ def stratified_split_approx(spark: SparkSession, tables_dir: str, seed: int = 1)
         "row_id", F.col(LABEL).alias("label"), "is_test")
 
 
-def _model_store(spark: SparkSession, model_dir: str | None) -> str:
-    return model_dir or work_path(spark, "models", "level")
+def model_store(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> str:
+    """The folder of saved models; by default each tables folder has its own."""
+    own = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return model_dir or work_path(spark, "models", "level", own)
 
 
 def _day_key(moment) -> int:
     return int(A.moment_text(moment)[:10].replace("-", ""))
 
 
-def fit_and_save(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
-                 model_dir: str | None = None, model_day: int | None = None,
-                 max_iter: int = 300) -> tuple[str, DataFrame, list[int]]:
-    """Build the training set, keep the training part of the exact stratified
-    split, fit the classifier and save it under its date."""
-    rows = M.stratified_split_exact(training_rows(spark, tables_dir, as_of), 0.25, 1)
-    train = rows.where(~F.col("is_test")).checkpoint(eager=True)
+def fit_and_save(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF, model_dir: str | None = None,
+                 max_iter: int = 300, rows: DataFrame | None = None,
+                 known_only: bool = False) -> tuple[str, DataFrame, list[int]]:
+    """Fit the classifier on the training part of the exact stratified split and save it under the date of ``as_of``.
+
+    Returns the model's path, the split rows and the labels.  ``rows`` are the training rows if they have been
+    built already; ``known_only`` builds them without anything from ``as_of`` on.
+    """
+    if rows is None:
+        rows = training_rows(spark, tables_dir, new=retrain_feature_matrix(spark, tables_dir, as_of, known_only))
+    split = M.stratified_split_exact(rows, 0.25, 1).checkpoint(eager=True)
+    train = split.where(~F.col("is_test"))
     labels = sorted(int(r[0]) for r in train.select(LABEL).distinct().collect())
     model = M.fit_level_model(train, labels, max_iter=max_iter)
-    day = model_day or _day_key(as_of)
-    path = M.save_model(model, _model_store(spark, model_dir), day)
-    return path, train, labels
+    path = M.save_model(model, model_store(spark, tables_dir, model_dir), _day_key(as_of))
+    return path, split, labels
 
 
 def train_level_classifier(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
-                           model_dir: str | None = None, model_day: int | None = None) -> DataFrame:
+                           model_dir: str | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Fit and save the level classifier; one row describing the saved model
     and its accuracy on the held-out rows."""
-    path, _, labels = fit_and_save(spark, tables_dir, as_of, model_dir, model_day)
-    return _model_report(spark, tables_dir, as_of, path, labels)
-
-
-def _model_report(spark: SparkSession, tables_dir: str, as_of, path: str, labels: list[int]) -> DataFrame:
-    model = PipelineModel.load(path)
-    rows = M.stratified_split_exact(training_rows(spark, tables_dir, as_of), 0.25, 1)
-    scored = M.predict_levels(model, rows, 0, keep=["row_id", LABEL, "is_test", "origin"])
+    path, split, labels = fit_and_save(spark, tables_dir, as_of, model_dir, rows=rows)
+    scored = M.predict_levels(PipelineModel.load(path), split, 0, keep=["row_id", LABEL, "is_test", "origin"])
     hit = (F.col("predicted_label") == F.col(LABEL).cast("double")).cast("int")
     return scored.groupBy().agg(
         F.lit(path).alias("model_path"),
@@ -152,44 +173,56 @@ def _model_report(spark: SparkSession, tables_dir: str, as_of, path: str, labels
         F.avg(F.when(F.col("is_test"), hit)).alias("test_accuracy"))
 
 
-def appended_history(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
-    """The training history with the new semester's rows appended, in the
+HISTORY_PREFIX = "training_history_"
+
+
+def newest_history(spark: SparkSession, tables_dir: str, history_dir: str, before: int) -> DataFrame:
+    """The newest appended history dated before ``before`` (``yyyyMMdd``), else the training history table."""
+    days = [d for d in M.model_days(spark, history_dir, HISTORY_PREFIX) if d < before]
+    if not days:
+        return _history(spark, tables_dir)
+    return spark.read.parquet(f"{history_dir.rstrip('/')}/{HISTORY_PREFIX}{days[-1]}")
+
+
+def appended_history(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The training history with a semester's new rows appended, in the
     history layout: ``row_no`` (a row's index within its class block, as the
     history's index restarts per class), the 13 scaled features, the label."""
-    history = _history(spark, tables_dir).select("row_no", *SCALED_FEATURES,
-                                                 F.col(LABEL).cast("bigint").alias(LABEL))
-    new = retrain_feature_matrix(spark, tables_dir, as_of)
+    columns = [*SCALED_FEATURES, F.col(LABEL).cast("bigint").alias(LABEL)]
     numbered = positions_in_order(new, ["class_id"], [F.col("user_id").asc()], "_pos")
-    new_rows = numbered.select((F.col("_pos") - 1).alias("row_no"), *SCALED_FEATURES,
-                               F.col(LABEL).cast("bigint").alias(LABEL))
-    return history.unionByName(new_rows)
+    return history.select("row_no", *columns).unionByName(
+        numbered.select((F.col("_pos") - 1).alias("row_no"), *columns))
 
 
 def semester_retrain_job(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
                          model_dir: str | None = None, history_dir: str | None = None) -> DataFrame:
-    """The once-a-semester job: build the matrix, append it to the history
-    (written as ``training_history_<day>`` for the next semester), fit the
-    classifier on the appended rows and save it under its training date."""
+    """The once-a-semester job: build the matrix once, append it to the newest
+    history (written as ``training_history_<day>``, where the next semester
+    finds it), fit the classifier on both and save it under its training date."""
     day = _day_key(as_of)
-    target = f"{(history_dir or work_path(spark, 'history')).rstrip('/')}/training_history_{day}"
-    appended_history(spark, tables_dir, as_of).write.mode("overwrite").parquet(target)
-    report = train_level_classifier(spark, tables_dir, as_of, model_dir)
+    folder = (history_dir or work_path(spark, "history", fresh=True)).rstrip("/")
+    history = newest_history(spark, tables_dir, folder, day)
+    new = A.materialize(retrain_feature_matrix(spark, tables_dir, as_of))
+    target = f"{folder}/{HISTORY_PREFIX}{day}"
+    appended_history(history, new).write.mode("overwrite").parquet(target)
+    report = train_level_classifier(spark, tables_dir, as_of, model_dir,
+                                    training_rows(spark, tables_dir, new=new, history=history))
     written = spark.read.parquet(target).count()
     return report.withColumn("history_path", F.lit(target)).withColumn("history_rows", F.lit(written))
 
 
-def predict_levels(spark: SparkSession, tables_dir: str, day: int = STORED_DAY,
-                   model_dir: str | None = None, as_of=RETRAIN_AS_OF) -> DataFrame:
-    """Score stored snapshot day D with the newest model dated on or before D.
+def ensure_model(spark: SparkSession, tables_dir: str, day: int, model_dir: str | None = None) -> str:
+    """Path of the newest model dated on or before run day D.
 
-    When the store has no such model, one is trained from the tables and
-    saved under D first.
+    Without one, a model is trained as of D 00:00 on what was known by then, and saved under D.
     """
-    store = _model_store(spark, model_dir)
-    path = M.newest_model_path(spark, store, day)
-    if path is None:
-        path, _, _ = fit_and_save(spark, tables_dir, as_of, store, model_day=int(day))
-    model = PipelineModel.load(path)
-    feats = FT.scale_global(scoring_features(spark, tables_dir, day))
-    return M.predict_levels(model, feats, day)
+    path = M.newest_model_path(spark, model_store(spark, tables_dir, model_dir), day)
+    return path or fit_and_save(spark, tables_dir, run_moment(day), model_dir, known_only=True)[0]
 
+
+def predict_levels(spark: SparkSession, tables_dir: str, day: int = STORED_DAY,
+                   model_dir: str | None = None) -> DataFrame:
+    """Score stored snapshot day D with the newest model dated on or before D,
+    trained first if there is none (see ``ensure_model``)."""
+    model = PipelineModel.load(ensure_model(spark, tables_dir, day, model_dir))
+    return M.predict_levels(model, FT.scale_global(scoring_features(spark, tables_dir, day)), day)

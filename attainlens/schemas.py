@@ -27,7 +27,7 @@ LOOKBACK_MONTHS = 4
 # URL signal patterns (Java regex, case-sensitive, applied to the whole URL
 # including its query string).
 CLASS_PATTERN = r"class/(\d+)"
-ACTIVITY_LIST_PATTERN = r"/activity$"
+ACTIVITY_LIST_ENDING = "/activity"
 ACTIVITY_PATTERN = r"activity/(\d+)"
 MATERIAL_PATTERN = r"/learning-activities"
 ACTIVITY_OR_QUIZ_PATTERN = r"(activity|quiz)/(\d+)"

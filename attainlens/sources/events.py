@@ -109,6 +109,8 @@ def read_event_archives(spark: SparkSession, path: str, schema: T.StructType = P
     return parsed.select(*[F.col("e").getField(n).alias(n) for n in body.fieldNames()], "site")
 
 
+#: Below each day, rows lie in a folder per delivery; a day written as a whole is one of this name.
+REWRITE = "rewrite"
 STORE_SCHEMA = T.StructType(PAGE_EVENT_SCHEMA.fields + [T.StructField("export_day", T.DateType())])
 
 
@@ -124,7 +126,15 @@ def write_event_store(events: DataFrame, store_dir: str, tz: str = LOCAL_TZ,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = events.select(*PAGE_EVENT_COLUMNS).withColumn("export_day", export_day("site", tz))
     (out.repartitionByRange(n, "export_day", "site", "event_id")
-     .write.mode("overwrite").partitionBy("export_day").parquet(store_dir))
+     .withColumn("delivery", F.lit(REWRITE))
+     .write.mode("overwrite").partitionBy("export_day", "delivery").parquet(store_dir))
+
+
+def write_delivery(rows: DataFrame, store_dir: str, delivery: str) -> None:
+    """Add rows that have their ``export_day`` to the store as one named delivery; the same delivery written again
+    replaces itself and nothing else."""
+    (rows.withColumn("delivery", F.lit(delivery)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("export_day", "delivery").parquet(store_dir))
 
 
 def day_partition_path(store_dir: str, day: str) -> str:
@@ -140,8 +150,8 @@ def replace_event_day(events: DataFrame, store_dir: str, day: str, tz: str = LOC
     rows = (events.select(*PAGE_EVENT_COLUMNS)
             .withColumn("export_day", export_day("site", tz))
             .where(F.col("export_day") == F.lit(day).cast("date"))
-            .drop("export_day"))
-    rows.write.mode("overwrite").parquet(day_partition_path(store_dir, day))
+            .drop("export_day").withColumn("delivery", F.lit(REWRITE)))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("delivery").parquet(day_partition_path(store_dir, day))
 
 
 def read_event_store(spark: SparkSession, store_dir: str, day: str | None = None) -> DataFrame:
@@ -149,4 +159,4 @@ def read_event_store(spark: SparkSession, store_dir: str, day: str | None = None
     df = spark.read.schema(STORE_SCHEMA).option("basePath", store_dir).parquet(store_dir)
     if day is not None:
         df = df.where(F.col("export_day") == F.lit(day).cast("date"))
-    return df
+    return df.select(*STORE_SCHEMA.fieldNames())

@@ -41,6 +41,12 @@ class CourseTables:
         """Use already-loaded DataFrames (for example read over JDBC)."""
         return cls(spark, "", frames)
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, url: str, **options) -> "CourseTables":
+        """Read the tables from the course database over JDBC; ``options`` as ``read_course_tables`` takes them."""
+        from attainlens.sources.jdbc import read_course_tables
+        return cls.from_frames(spark, read_course_tables(spark, url, **options))
+
 
 def page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_events")
