@@ -36,7 +36,7 @@ def _terms(text: Column) -> Column:
 
 def _weights(units: DataFrame, idf: DataFrame) -> DataFrame:
     """Term weights of length 1: ``unit``, ``term``, ``weight``."""
-    counts = units.select("unit", F.explode(_terms(F.col("unit"))).alias("term")).groupBy("unit", "term").agg(
+    counts = units.select("unit", F.explode(_terms(F.col("words"))).alias("term")).groupBy("unit", "term").agg(
         F.count("*").alias("tf"))
     raw = counts.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
     length = raw.groupBy("unit").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
@@ -44,20 +44,21 @@ def _weights(units: DataFrame, idf: DataFrame) -> DataFrame:
 
 
 def classify_notices(notices: DataFrame, templates=TEMPLATES, min_cosine: float = 0.6) -> DataFrame:
-    """The licence of each distinct text in column ``unit``: ``unit``, ``license``, ``cosine``.
+    """The licence of each distinct text in column ``words``, by its digest ``unit``: ``unit``, ``license``, ``cosine``.
 
     Texts whose best cosine is below ``min_cosine`` are left out; ties go to the first name in the alphabet.
     """
     spark: SparkSession = notices.sparkSession
     known = spark.range(1).select(F.inline(F.array(*(
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("unit")) for name, text in templates))))
-    units = notices.select("unit").distinct()
-    everything = units.union(known.select("unit")).distinct()
+        F.struct(F.lit(name).alias("license"), F.lit(text).alias("words")) for name, text in templates)))).withColumn(
+        "unit", F.sha2("words", 256))
+    units = notices.select("unit", "words").dropDuplicates(["unit"])
+    everything = units.union(known.select("unit", "words")).dropDuplicates(["unit"])
     total = everything.agg(F.count("*").alias("total"))
-    idf = (everything.select("unit", F.explode(F.array_distinct(_terms(F.col("unit")))).alias("term"))
+    idf = (everything.select("unit", F.explode(F.array_distinct(_terms(F.col("words")))).alias("term"))
            .groupBy("term").agg(F.count("*").alias("df")).join(F.broadcast(total))
            .select("term", (F.log((1 + F.col("total")) / (1 + F.col("df"))) + 1).alias("idf")))
-    wording = _weights(known.select("unit").distinct(), idf).join(known, "unit").select(
+    wording = _weights(known.select("unit", "words").distinct(), idf).join(known, "unit").select(
         F.col("unit").alias("template"), "license", "term", F.col("weight").alias("w"))
     # as many rows as the templates have terms
     close = (_weights(units, idf).join(F.broadcast(wording), "term").groupBy("unit", "template", "license")
@@ -81,8 +82,9 @@ def scan_licenses(files: DataFrame, templates=TEMPLATES, min_cosine: float = 0.6
                         .when(text.rlike(NOTICE), F.filter(F.split(text, "\n"), lambda x: x.rlike(NOTICE)))
                         .alias("units"))
     notices = rows.where("units is not null").select("file_id", "path", "dir", "is_licence", "text_hash",
-                                                     F.explode_outer("units").alias("unit"))
-    found = notices.join(classify_notices(notices.where("unit is not null"), templates, min_cosine), "unit")
+                                                     F.explode_outer("units").alias("words")).withColumn(
+        "unit", F.sha2("words", 256))  # whole texts would be repeated with each of their terms
+    found = notices.drop("words").join(classify_notices(notices.where("unit is not null"), templates, min_cosine), "unit")
     best = F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("own")
     own = found.groupBy("file_id", "path", "text_hash").agg(best).select(
         F.col("file_id").alias("f"), F.col("path").alias("p"), F.col("text_hash").alias("h"), "own")
