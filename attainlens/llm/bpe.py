@@ -218,7 +218,8 @@ class WordBpe:
     def encode_texts(self, texts: list[str | None], cache: dict, value) -> Iterator[list]:
         """For each text, the cached values of its chunks in order; a null text is empty.
 
-        The cache is emptied whenever it holds ``cache_words`` chunks, so memory stays bounded.
+        Whenever the cache would outgrow ``cache_words`` chunks, only those of the texts at hand stay, so memory is
+        bounded and frequent words are not encoded again.
         """
         at = 0
         while at < len(texts):
@@ -228,10 +229,12 @@ class WordBpe:
                 new.update(batch[-1])
                 seen += len(batch[-1])
                 at += 1
-            new.difference_update(cache)
+            known = new & cache.keys()
+            new -= known
             if len(cache) + len(new) > self.cache_words:
+                kept = {c: cache[c] for c in known}
                 cache.clear()
-                new = {c for b in batch for c in b}
+                cache.update(kept)
             self.learn(new, cache, value)
             get = cache.__getitem__
             for b in batch:
