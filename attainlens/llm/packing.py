@@ -138,7 +138,8 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int
     slots = int(spark.conf.get("spark.sql.shuffle.partitions")) * 4
     pieces = materialised(
         docs.select("doc_id", token_pieces(spark, F.col("text"), tokenizer_file, capacity, end_id).alias("p"))
-        .select("doc_id", F.inline("p"))
+        # each text has a piece; inline() would bring a filter for non-empty arrays that encodes every text twice
+        .select("doc_id", F.inline_outer("p"))
         .withColumn("slot", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(slots)).cast("int")))
     counts = pieces.groupBy("length", "slot").agg(F.count("*").alias("n"))
     histogram = counts.groupBy("length").agg(F.sum("n").alias("n")).orderBy("length").toPandas()
