@@ -58,6 +58,21 @@ def test_recurring_lines_deplete_pages_but_copies_do_not(spark):
     assert all(kept[i] for i in kept if i >= 100)
 
 
+def test_pages_of_mostly_menu_are_rejected_without_richer_pages_beside_them(spark):
+    def prose(seed, n):
+        return " ".join(f"w{chr(97 + seed % 26)}{chr(97 + seed // 26)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n))
+
+    menu = "\n".join(prose(600 + k, 17) for k in range(5))
+    article = [prose(500 + k, 40) for k in range(4)]
+    rows = [(i, f"{menu}\n{prose(i, 15)}", "shop") for i in range(100)]  # 85% menu
+    # near copies of one article, each with a word changed in one of its lines
+    rows += [(200 + i, "\n".join(a.replace(a.split()[i % 40], f"x{chr(97 + i % 26)}") if k == i % 4 else a
+                                 for k, a in enumerate(article)), "news") for i in range(100)]
+    kept = {r.doc_id: r.kept for r in quality_verdicts(documents(spark, rows)).collect()}
+    assert not any(kept[i] for i in range(100))
+    assert all(kept[i] for i in range(200, 300))
+
+
 def test_licences(spark):
     files = [(1, "LICENSE", "Released under the MIT License."), (2, "a/x.py", "code"), (3, "a/b/COPYING", "licensed under the apache license, version 2.0"),
              (4, "a/b/c/y.py", "code\nmore"), (5, "a/b/z.py", "All rights reserved.\ncode"), (6, None, None), (7, "a/x.py", ""),
