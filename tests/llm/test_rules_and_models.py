@@ -72,6 +72,9 @@ def test_pages_of_mostly_menu_are_rejected_without_richer_pages_beside_them(spar
     assert not any(kept[i] for i in range(100))
     assert all(kept[i] for i in range(200, 300))
 
+    rows = rows[:30] + [(1000 + i, "unrelated", "shop") for i in range(20_000)]  # a section of a large host
+    assert quality_verdicts(documents(spark, rows)).where("doc_id < 30 and kept").count() == 0
+
 
 def test_licences(spark):
     files = [(1, "LICENSE", "Released under the MIT License."), (2, "a/x.py", "code"), (3, "a/b/COPYING", "licensed under the apache license, version 2.0"),
