@@ -86,6 +86,12 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             .where(F.bit_count(apart) <= max_bits).select("fp", "other"))
 
 
+def _rooted(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``root``, the smallest fingerprint that each ``fp`` is linked to."""
+    roots = connected_components(links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``fp`` (a long) and ``component_id``, the smallest id it is linked to.
 
@@ -94,9 +100,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     get their component's smallest id; a component without any id gets null.  Repeated rows stay repeated.
     """
     rows = materialised(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")))
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = _rooted(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     component = rooted.join(smallest, "root").select("fp", "component_id")
     return rows.join(component, "fp").select("doc_id", "fp", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each group of linked fingerprints: that with the smallest id.
+
+    Rows are told apart by id and text, so ids may be null or stand on several texts; null ids come last.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    rows = materialised(keyed.select("doc_id", "_row", fingerprint(F.col("text"), shingle_words).alias("fp")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    rooted = _rooted(rows.groupBy("fp").agg(F.min(order).alias("first")), max_bits)
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first._row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).drop("_row")

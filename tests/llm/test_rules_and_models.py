@@ -179,6 +179,15 @@ def test_classifiers_without_labels_and_on_odd_rows(spark, odd_documents):
         assert len(scores) == len(odd_documents) and ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_near_duplicate_stage_keeps_texts_with_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(80)) for word in ("apple", "birch", "cedar", "daisy", "elder")]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (7, texts[2], "a"), (7, texts[3], "a"), (7, texts[3], "a"),
+            (3, texts[3], "b"), (None, texts[3], "b"), (9, texts[4], "a"), (9, texts[4], "a")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted(
+        zip(("None", "None", "7", "3", "9"), texts))
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     now = docs
