@@ -35,6 +35,8 @@ class SubwordBags:
         self.embed = rng.uniform(-1 / size, 1 / size, (buckets, size)).astype(np.float32)
         self.softmax = rng.normal(0, 0.5, (size, 2)).astype(np.float32)
         self.bias = np.zeros(2, np.float32)
+        #: Whether it has learned from texts of both classes; until then scores mean nothing.
+        self.trained = False
 
     def _grams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bucket and validity of the n-grams that start at each byte, and half passages of each text."""
@@ -86,6 +88,7 @@ class SubwordBags:
         """
         if not texts:
             return
+        self.trained = 0 < labels.mean() < 1
         rng = np.random.default_rng(seed)
         seen = [np.full_like(x, 1e-2) for x in (self.embed, self.softmax, self.bias)]
         known = [self._grams([t]) for t in texts]

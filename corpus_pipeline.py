@@ -7,6 +7,8 @@ it again for the next one, so a failed run loses one stage at most.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the classifier finds toxic."""
+    """Drop documents that the classifier finds toxic; all stay, with a warning, if no labels tell the classes apart."""
     model = toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels"))
+    if not model.trained:
+        warnings.warn("no labelled documents of both classes to learn toxicity from: all documents are kept")
+        return docs
     return docs.where(toxicity.toxicity_score(spark, model, F.col("text")) < 0.3)
 
 

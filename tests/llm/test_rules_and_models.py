@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from attainlens.llm import queries
@@ -188,6 +189,13 @@ def test_near_duplicate_stage_keeps_texts_with_null_and_repeated_ids(spark):
         zip(("None", "None", "7", "3", "9"), texts))
 
 
+def test_toxicity_stage_keeps_all_documents_without_labels(spark, scratch, odd_documents):
+    docs = documents(spark, odd_documents)
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    with pytest.warns(UserWarning, match="all documents are kept"):
+        assert corpus_pipeline.drop_toxic(spark, docs, str(scratch)).count() == len(odd_documents)
+
+
 def test_pipeline(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     now = docs
