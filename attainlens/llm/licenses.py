@@ -1,33 +1,78 @@
 """Licence scan: which licence applies to each file of a source tree.
 
-Notices (lines that speak of rights, and whole licence files) become sparse
-TF-IDF vectors and get the licence of the template with the highest cosine.  A
+Notices (lines, comments and paragraphs that speak of rights, and whole licence
+files) are compared with full licence texts, standard headers and one-line
+notices.  They become sparse TF-IDF vectors and get the licence of the template with the highest cosine.  A
 file without a notice of its own inherits from the licence file in the nearest
 directory above it.  All steps are built-in expressions, joins and grouping.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licence identifiers and the usual wording of their notices.
-TEMPLATES = (
+from attainlens.llm.common import materialised
+
+#: Licence identifiers and the usual wording of one-line notices.
+LINES = (
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("Proprietary", "All rights reserved."),
 )
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} General
+Public License for more details. You should have received a copy of the GNU {name} General Public License along with
+this program. If not, see <https://www.gnu.org/licenses/>."""
+#: Standard headers of source files; the other licences put their full text there.
+HEADERS = (
+    *((f"{short}-{version}", part.format(name=name, version=version.removesuffix(".0")))
+      for short, name, version in (("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser", "2.1"),
+                                   ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0"))
+      for part in (GNU_HEADER, GNU_HEADER.partition(" This program is distributed")[0])),  # whole, and its first paragraph
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+)
 NOTICE = r"(?i)licen[sc]e|copyright|rights reserved|permission is hereby|redistribution and use|public domain"
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)[^/]*$"
+#: Ends a comment: a line break before a line that is no comment.
+COMMENT_END = r"\n(?![ \t]*(?:#|//|/?\*|--|;|%))"
+#: A line that names the holder of the rights, which is no part of a licence's wording.
+HOLDER = r"(?im)^.{0,9}\bcopyright\s+(?:\(c\)|©|[0-9]{4}).*$"
+
+
+def standard_templates(spark: SparkSession) -> DataFrame:
+    """The known wordings: ``license`` and ``words``, one row for each full text, header and one-line notice."""
+    texts = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8")
+             for f in package_files("attainlens.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+    # the two differ in little but the name
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace(
+        "GNU GENERAL", "GNU AFFERO GENERAL")
+    # worked out once: the texts would otherwise stand many times in every plan, and so in the event log
+    return materialised(spark.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("license"), F.lit(text).alias("words"))
+        for name, text in (*sorted(texts.items()), *HEADERS, *LINES))))))
 
 
 def _terms(text: Column) -> Column:
@@ -43,15 +88,13 @@ def _weights(units: DataFrame, idf: DataFrame) -> DataFrame:
     return raw.join(length, "unit").select("unit", "term", (F.col("weight") / F.col("length")).alias("weight"))
 
 
-def classify_notices(notices: DataFrame, templates=TEMPLATES, min_cosine: float = 0.6) -> DataFrame:
+def classify_notices(notices: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.6) -> DataFrame:
     """The licence of each distinct text in column ``words``, by its digest ``unit``: ``unit``, ``license``, ``cosine``.
 
-    Texts whose best cosine is below ``min_cosine`` are left out; ties go to the first name in the alphabet.
+    ``templates`` has columns ``license`` and ``words``, by default those of ``standard_templates``.  Texts whose best cosine is below ``min_cosine`` are left out; ties go to the first name in the alphabet.
     """
-    spark: SparkSession = notices.sparkSession
-    known = spark.range(1).select(F.inline(F.array(*(
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("words")) for name, text in templates)))).withColumn(
-        "unit", F.sha2("words", 256))
+    known = (standard_templates(notices.sparkSession) if templates is None else templates).select(
+        "license", "words", F.sha2("words", 256).alias("unit"))
     units = notices.select("unit", "words").dropDuplicates(["unit"])
     everything = units.union(known.select("unit", "words")).dropDuplicates(["unit"])
     total = everything.agg(F.count("*").alias("total"))
@@ -67,7 +110,7 @@ def classify_notices(notices: DataFrame, templates=TEMPLATES, min_cosine: float
     return top.select("unit", F.col("m.license").alias("license"), (-F.col("m.c")).alias("cosine"))
 
 
-def scan_licenses(files: DataFrame, templates=TEMPLATES, min_cosine: float = 0.6) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.6) -> DataFrame:
     """Per row of ``files`` (``file_id``, ``path``, ``text``): ``file_id``, ``path``, ``license``, ``cosine``, ``origin``.
 
     ``origin`` is ``notice`` for a file's own best notice, ``directory`` for an inherited licence, and null where no
@@ -75,24 +118,27 @@ def scan_licenses(files: DataFrame, templates=TEMPLATES, min_cosine: float = 0.6
     file in the top directory.  Repeated rows get equal answers.
     """
     path, text = F.coalesce("path", F.lit("")), F.coalesce("text", F.lit(""))
+    whole = F.regexp_replace(text, HOLDER, "")
+    parts = F.array_distinct(F.filter(F.concat(
+        F.split(text, "\n"), F.split(whole, COMMENT_END), F.split(whole, r"\n\s*\n")), lambda x: x.rlike(NOTICE)))
     rows = files.select("file_id", "path", F.regexp_replace(path, "/?[^/]*$", "").alias("dir"),
                         path.rlike(LICENCE_FILE).alias("is_licence"), F.xxhash64(text).alias("text_hash"),
-                        F.when(path.rlike(LICENCE_FILE), F.array_append(
-                            F.filter(F.split(text, "\n"), lambda x: x.rlike(NOTICE)), text))
-                        .when(text.rlike(NOTICE), F.filter(F.split(text, "\n"), lambda x: x.rlike(NOTICE)))
-                        .alias("units"))
+                        F.when(path.rlike(LICENCE_FILE), F.array_append(parts, whole))
+                        .when(text.rlike(NOTICE), parts).alias("units"))
     notices = rows.where("units is not null").select("file_id", "path", "dir", "is_licence", "text_hash",
                                                      F.explode_outer("units").alias("words")).withColumn(
         "unit", F.sha2("words", 256))  # whole texts would be repeated with each of their terms
     found = notices.drop("words").join(classify_notices(notices.where("unit is not null"), templates, min_cosine), "unit")
-    best = F.min(F.struct((-F.col("cosine")).alias("c"), "license")).alias("own")
+    # reserved rights stand beside most licences, so they count only where nothing is granted
+    best = F.min(F.struct((F.col("license") == "Proprietary").alias("reserved"), (-F.col("cosine")).alias("c"),
+                          "license")).alias("own")
     own = found.groupBy("file_id", "path", "text_hash").agg(best).select(
         F.col("file_id").alias("f"), F.col("path").alias("p"), F.col("text_hash").alias("h"), "own")
 
     granted = found.where("is_licence").groupBy("dir").agg(best).select(F.col("dir").alias("above"), "own")
-    parts = F.split("dir", "/")
-    levels = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda i: F.struct(
-        i.alias("depth"), F.array_join(F.slice(parts, F.lit(1), i), "/").alias("above")))
+    names = F.split("dir", "/")
+    levels = F.transform(F.sequence(F.lit(0), F.size(names)), lambda i: F.struct(
+        i.alias("depth"), F.array_join(F.slice(names, F.lit(1), i), "/").alias("above")))
     nearest = (rows.select("dir").distinct().select("dir", F.inline(levels)).join(granted, "above")
                .groupBy("dir").agg(F.max_by("own", "depth").alias("inherited")))
     chosen = F.coalesce("own", "inherited")

@@ -9,10 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from attainlens.llm import queries
-from attainlens.llm.licenses import scan_licenses
+from attainlens.llm.licenses import scan_licenses, standard_templates
 from attainlens.llm.quality_model import ByteConvNet, fit_quality
 from attainlens.llm.quality_rules import SYMBOLS, quality_verdicts
 from attainlens.llm.toxicity import SubwordBags, fit_toxicity
@@ -92,6 +93,30 @@ def test_licences(spark):
     assert scan_licenses(table.limit(0)).count() == 0
 
 
+def test_licences_by_whole_headers_and_files(spark):
+    gnu = """Copyright (C) 2020 A. Writer
+
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU{} General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
+
+    def comment(text):
+        return "\n".join(f"# {line}" for line in text.split("\n")) + "\nimport os\nprint(os.name)"
+
+    cases = [("GPL-3.0", "a.py", comment(gnu.format("", 3))), ("GPL-2.0", "b.py", comment(gnu.format("", 2))),
+             ("AGPL-3.0", "c.py", comment(gnu.format(" Affero", 3))), ("GPL-3.0", "d.txt", gnu.format("", 3))]
+    full = {r.license: r.words for r in standard_templates(spark).orderBy(F.length("words")).collect()}
+    cases += [(name, f"{name}/LICENSE", f"Copyright (c) 2021, A. Writer\nAll rights reserved.\n\n{full[name]}") for name in (
+        "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense", "AGPL-3.0", "GPL-3.0", "GPL-2.0", "MIT", "Apache-2.0")]
+    files = spark.createDataFrame([(i, p, t) for i, (_, p, t) in enumerate(cases)], "file_id long, path string, text string")
+    got = {r.path: r.license for r in scan_licenses(files).collect()}
+    assert got == {p: name for name, p, _ in cases}
+    own = spark.createDataFrame([("House", "You may read this licence at home.")], "license string, words string")
+    assert scan_licenses(files.select("file_id", "path", F.lit("You may read this licence at home.").alias("text")),
+                         own).where("license = 'House'").count() == len(cases)
+
+
 def test_archive_round_trip(spark, scratch):
     big = "<p>café</p>" * 20
     pages = [(3, "http://a/\r\nx", big), (1, None, big), (2, "u", big), (4, "u", None), (5, "u", ""), (6, "u", "same"),
