@@ -2,9 +2,14 @@
 
     python -m attainlens.cli daily   --tables T --store S --day 20240429 [--bootstrap]
     python -m attainlens.cli repair  --tables T --store S --day 20240422
-    python -m attainlens.cli retrain --tables T --models M --history H --as-of "2024-05-31 00:00"
+    python -m attainlens.cli backfill --tables T --store S
+    python -m attainlens.cli retrain --tables T --models M --as-of "2024-05-31 00:00"
     python -m attainlens.cli lookup  --store S --day 20240429 [--class-id 170005] --out O
     python -m attainlens.cli land    --incoming I --table E --progress P
+    python -m attainlens.cli land-archives --incoming Z --table E
+
+``daily``, ``repair``, ``backfill`` and ``retrain`` take ``--database <JDBC URL>``
+to read the course tables from the database itself.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the usual
 ``spark-submit`` configuration (master, ``spark.checkpoint.dir``, memory)
@@ -41,8 +46,6 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--scaling", choices=["global", "per_class"], default="global")
     daily.add_argument("--events-store", help="day-partitioned event table to read the day from")
 
-    daily.add_argument("--database", help="JDBC URL of the course database, read instead of the tables' course files")
-
     repair = sub.add_parser("repair", help="rebuild the missed snapshot before a run day")
     repair.add_argument("--tables", required=True)
     repair.add_argument("--store", required=True)
@@ -51,9 +54,17 @@ def main(argv: list[str] | None = None) -> int:
     retrain = sub.add_parser("retrain", help="append the semester to the history, fit and save the classifier")
     retrain.add_argument("--tables", required=True)
     retrain.add_argument("--models", required=True)
-    retrain.add_argument("--history", help="folder for the appended training history")
+    retrain.add_argument("--history", help="folder of the stored histories (default: one for these tables)")
     retrain.add_argument("--as-of", required=True)
 
+    backfill = sub.add_parser("backfill", help="rebuild the snapshots of every run day of the events")
+    backfill.add_argument("--tables", required=True)
+    backfill.add_argument("--store", required=True)
+    backfill.add_argument("--events-store", help="day-partitioned event table to read instead of the export")
+
+    for job in (daily, repair, retrain, backfill):
+        job.add_argument("--database", help="JDBC URL of the course database, read instead of the tables' course files")
+
     lookup = sub.add_parser("lookup", help="one day's predictions, for a class or all")
     lookup.add_argument("--store", required=True)
     lookup.add_argument("--day", type=int, required=True)
@@ -66,24 +77,38 @@ def main(argv: list[str] | None = None) -> int:
     land.add_argument("--progress", required=True)
     land.add_argument("--continuous", action="store_true", help="keep running (default: drain and stop)")
 
+    archives = sub.add_parser("land-archives", help="land delivered zip archives, each replacing its day")
+    archives.add_argument("--incoming", required=True)
+    archives.add_argument("--table", required=True)
+
     args = parser.parse_args(argv)
     spark = _session(args.local)
+    course = None
+    if getattr(args, "database", None):
+        from attainlens.sources.tables import CourseTables
+        course = CourseTables.from_database(spark, args.database)
 
     if args.command == "daily":
         from attainlens.plans.daily import run_daily
-        from attainlens.sources.tables import CourseTables
-        course = CourseTables.from_database(spark, args.database) if args.database else None
         out = run_daily(spark, args.tables, args.store, args.day, bootstrap=args.bootstrap,
                         mode=args.mode, model_dir=args.models, scaling=args.scaling,
                         event_store=args.events_store, course=course)
         print(json.dumps({"day": args.day, "predictions": out.count()}))
     elif args.command == "repair":
         from attainlens.plans.daily import repair_gap
-        print(json.dumps({"repaired": repair_gap(spark, args.tables, args.store, args.day)}))
+        print(json.dumps({"repaired": repair_gap(spark, args.tables, args.store, args.day, course=course)}))
+    elif args.command == "backfill":
+        from attainlens.plans.backfill import backfill_snapshots
+        from attainlens.sources.events import read_event_store
+        from attainlens.sources.tables import CourseTables, page_events
+        events = read_event_store(spark, args.events_store) if args.events_store else page_events(spark, args.tables)
+        stored = backfill_snapshots(spark, events, course or CourseTables(spark, args.tables),
+                                    f"{args.store.rstrip('/')}/daily_snapshots")
+        print(json.dumps({"rows": stored.count()}))
     elif args.command == "retrain":
         from attainlens.plans.training_jobs import semester_retrain_job
         report = semester_retrain_job(spark, args.tables, as_of=args.as_of, model_dir=args.models,
-                                      history_dir=args.history)
+                                      history_dir=args.history, course=course)
         print(json.dumps(report.first().asDict()))
     elif args.command == "lookup":
         from attainlens.plans.daily import lookup_predictions
@@ -94,6 +119,9 @@ def main(argv: list[str] | None = None) -> int:
                                     available_now=not args.continuous,
                                     processing_time="1 minute" if args.continuous else None)
         run_to_completion(query)
+    elif args.command == "land-archives":
+        from attainlens.sources.events import land_event_archives
+        print(json.dumps({"days": land_event_archives(spark, args.incoming, args.table)}))
     return 0
 
 

@@ -183,15 +183,15 @@ def keyed(signals: DataFrame) -> DataFrame:
     return signals.where(F.col("user_id").isNotNull() & F.col("class_id").isNotNull())
 
 
-def engagement(signals: DataFrame, distinct: str = "exact", lg_k: int = 12) -> DataFrame:
-    """Seven counters per enrolment over all given signal rows.
+def engagement(signals: DataFrame, distinct: str = "exact", lg_k: int = 12, by: tuple[str, ...] = ()) -> DataFrame:
+    """Seven counters per enrolment, and per value of the columns ``by``, over all given signal rows.
 
     ``distinct='approx'`` estimates the two distinct counts with HLL sketches of
     ``2**lg_k`` registers (12: about 1.6% standard error).  A sketch of few
     values stays small, and one of very many is bounded; the other counters
     stay exact.
     """
-    return keyed(signals).groupBy(*K).agg(*_counter_aggs(distinct, lg_k))
+    return keyed(signals).groupBy(*K, *by).agg(*_counter_aggs(distinct, lg_k))
 
 
 def period_engagement(signals: DataFrame, distinct: str = "per_file") -> DataFrame:
@@ -208,7 +208,7 @@ def period_engagement(signals: DataFrame, distinct: str = "per_file") -> DataFra
 
 def file_engagement(signals: DataFrame) -> DataFrame:
     """The seven counters per enrolment and hourly file."""
-    return keyed(signals).groupBy(*K, "site").agg(*_counter_aggs("exact"))
+    return engagement(signals, by=("site",))
 
 
 def sum_files(per_file: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attainlens.functions.times import export_hour_instant, instant_to_ntz_utc
+from attainlens.operators.numbering import running_totals
 from attainlens.schemas import COUNTERS, FEATURES, K, LABEL, RAW_FEATURES, SCALED_FEATURES
 
 
@@ -118,3 +119,29 @@ def feature_array(df: DataFrame) -> DataFrame:
     feats = F.when(missing, F.raise_error(F.lit("a training row has a null feature")).cast(
         "array<double>")).otherwise(F.array(*[_q(c).cast("double") for c in SCALED_FEATURES]))
     return df.select(feats.alias("features"), F.col(LABEL).cast("int").alias("label"))
+
+
+def distribution_distance(rows: DataFrame, columns: list[str], decimals: int = 9) -> DataFrame:
+    """Per column, the means of the ``history`` and the ``new`` rows (told apart by ``origin``) and ``distance``: the
+    greatest difference between the shares of both that lie at or below any one value.
+
+    Values are rounded first; nulls and NaN are left out.  A side without values has no mean, and no distance.
+    Rows are counted per distinct value before anything is sorted.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.round(_q(c).cast("double"), decimals).alias("value"))
+                                 for c in columns]))
+    side = {name: F.count(F.when(F.col("origin") == name, 1)).alias(name) for name in ("history", "new")}
+    counts = (rows.select("origin", values.alias("v")).select("origin", "v.*")
+              .where(F.col("value").isNotNull() & ~F.isnan("value"))
+              .groupBy("feature", "value").agg(*side.values())).checkpoint()
+    sides = (counts.groupBy("feature").agg(
+        F.sum("history").alias("n_history"), F.sum("new").alias("n_new"),
+        F.try_divide(F.sum(F.col("value") * F.col("history")), F.sum("history")).alias("history_mean"),
+        F.try_divide(F.sum(F.col("value") * F.col("new")), F.sum("new")).alias("new_mean")))
+    gap = F.abs(F.try_divide(F.col("history"), F.col("n_history")) - F.try_divide(F.col("new"), F.col("n_new")))
+    distances = (running_totals(counts, ["feature"], "value", ["history", "new"])
+                 .join(sides.select("feature", "n_history", "n_new"), "feature")
+                 .groupBy("feature").agg(F.max(gap).alias("distance")))
+    named = rows.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("feature"))
+    return (named.join(sides, "feature", "left").join(distances, "feature", "left")
+            .select("feature", "history_mean", "new_mean", "distance"))

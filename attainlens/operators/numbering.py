@@ -62,3 +62,24 @@ def positions_in_order(df: DataFrame, keys: list[str], order: list[Column],
     pos = F.col("_local") + F.when(F.col("_grp").eqNullSafe(F.col("_first")), F.col("_offset")).otherwise(0)
     return out.withColumn(name, pos.cast("bigint")).drop(
         "_pid", "_seq", "_grp", "_local", "_first", "_offset")
+
+
+def running_totals(df: DataFrame, keys: list[str], order: str, columns: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """``df`` with each of ``columns`` summed over its ``keys`` group up to and including the row, in ``order``.
+
+    ``order`` must differ within a group.  As above, a large group is split over several range partitions; what
+    earlier ones hold is added from a table of at most one row per group and partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *keys, order).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*keys, "_pid").agg(*[F.sum(c).alias(c) for c in columns])
+               .select(*keys, "_pid", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in columns]))
+    upto = Window.partitionBy(*keys, "_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(*[F.sum(c).over(upto).alias(c) if c in columns else F.col(c) for c in ranged.columns])
+    return local.join(offsets, [*keys, "_pid"]).select(
+        *[(F.col(c) + F.col(f"_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -27,8 +27,9 @@ from attainlens.session import work_path
 from attainlens.sources.tables import CourseTables, page_events, read_table
 
 
-def _retrain_inputs(spark: SparkSession, tables_dir: str, as_of, known_only: bool = False):
-    t = CourseTables(spark, tables_dir)
+def _retrain_inputs(spark: SparkSession, tables_dir: str, as_of, known_only: bool = False,
+                    course: CourseTables | None = None):
+    t = course or CourseTables(spark, tables_dir)
     facts = A.assessment_facts(t, as_of=as_of)
     if known_only:
         moment = F.lit(A.moment_text(as_of)).cast("timestamp_ntz")
@@ -61,12 +62,14 @@ def _window_engagement(events: DataFrame, windows: DataFrame, distinct: str = "p
 
 
 def retrain_feature_matrix(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
-                           known_only: bool = False) -> DataFrame:
+                           known_only: bool = False, course: CourseTables | None = None) -> DataFrame:
     """First-half features per enrolment of each multi-activity class, scaled
     within the class, with the first achieved level as label.
 
-    ``known_only`` leaves out submissions and export hours from ``as_of`` on."""
-    t, facts, classes = _retrain_inputs(spark, tables_dir, as_of, known_only)
+    ``known_only`` leaves out submissions and export hours from ``as_of`` on;
+    ``course`` replaces the tables folder's course tables, for example by those
+    of the database itself."""
+    t, facts, classes = _retrain_inputs(spark, tables_dir, as_of, known_only, course)
     attached = A.attach_required_level(facts, A.required_levels(t, facts))
     rows = A.with_expectation_met(attached).join(classes.select("class_id"), "class_id", "left_semi")
     summary = A.training_summary(rows, "first")
@@ -129,10 +132,14 @@ def stratified_split_approx(spark: SparkSession, tables_dir: str, seed: int = 1)
         "row_id", F.col(LABEL).alias("label"), "is_test")
 
 
+def _own_folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder that every run over the same tables finds again."""
+    return work_path(spark, *parts, hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def model_store(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> str:
     """The folder of saved models; by default each tables folder has its own."""
-    own = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
-    return model_dir or work_path(spark, "models", "level", own)
+    return model_dir or _own_folder(spark, tables_dir, "models", "level")
 
 
 def _day_key(moment) -> int:
@@ -174,43 +181,96 @@ def train_level_classifier(spark: SparkSession, tables_dir: str, as_of=RETRAIN_A
 
 
 HISTORY_PREFIX = "training_history_"
+ADDED = "added_on"
+
+
+def history_store(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> str:
+    """The folder of stored training histories; by default each tables folder has its own."""
+    return (history_dir or _own_folder(spark, tables_dir, "history")).rstrip("/")
 
 
 def newest_history(spark: SparkSession, tables_dir: str, history_dir: str, before: int) -> DataFrame:
-    """The newest appended history dated before ``before`` (``yyyyMMdd``), else the training history table."""
+    """The newest stored history dated before ``before`` (``yyyyMMdd``), else the training history table."""
     days = [d for d in M.model_days(spark, history_dir, HISTORY_PREFIX) if d < before]
     if not days:
         return _history(spark, tables_dir)
     return spark.read.parquet(f"{history_dir.rstrip('/')}/{HISTORY_PREFIX}{days[-1]}")
 
 
-def appended_history(history: DataFrame, new: DataFrame) -> DataFrame:
+def appended_history(history: DataFrame, new: DataFrame, day: int) -> DataFrame:
     """The training history with a semester's new rows appended, in the
     history layout: ``row_no`` (a row's index within its class block, as the
-    history's index restarts per class), the 13 scaled features, the label."""
+    history's index restarts per class), ``added_on`` (the retraining that
+    appended the row, null for the original history), the 13 scaled features,
+    the label."""
     columns = [*SCALED_FEATURES, F.col(LABEL).cast("bigint").alias(LABEL)]
+    added = F.col(ADDED) if ADDED in history.columns else F.lit(None)
     numbered = positions_in_order(new, ["class_id"], [F.col("user_id").asc()], "_pos")
-    return history.select("row_no", *columns).unionByName(
-        numbered.select((F.col("_pos") - 1).alias("row_no"), *columns))
+    return history.select("row_no", added.cast("int").alias(ADDED), *columns).unionByName(
+        numbered.select((F.col("_pos") - 1).alias("row_no"), F.lit(day).alias(ADDED), *columns))
 
 
-def semester_retrain_job(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
-                         model_dir: str | None = None, history_dir: str | None = None) -> DataFrame:
-    """The once-a-semester job: build the matrix once, append it to the newest
-    history (written as ``training_history_<day>``, where the next semester
-    finds it), fit the classifier on both and save it under its training date."""
+def retrain_on(spark: SparkSession, tables_dir: str, new: DataFrame, as_of, model_dir: str | None = None,
+               history_dir: str | None = None) -> DataFrame:
+    """Retrain with a semester's new rows (``retrain_feature_matrix``) and describe the model and its history.
+
+    The rows are appended to the newest earlier history and both are stored as ``training_history_<day>``, from which
+    the next retraining goes on.  Repeating a retraining replaces its own version; earlier ones stay.
+    """
     day = _day_key(as_of)
-    folder = (history_dir or work_path(spark, "history", fresh=True)).rstrip("/")
+    folder = history_store(spark, tables_dir, history_dir)
     history = newest_history(spark, tables_dir, folder, day)
-    new = A.materialize(retrain_feature_matrix(spark, tables_dir, as_of))
+    new = A.materialize(new)
     target = f"{folder}/{HISTORY_PREFIX}{day}"
-    appended_history(history, new).write.mode("overwrite").parquet(target)
+    appended_history(history, new, day).write.mode("overwrite").parquet(target)
     report = train_level_classifier(spark, tables_dir, as_of, model_dir,
                                     training_rows(spark, tables_dir, new=new, history=history))
     written = spark.read.parquet(target).count()
     return report.withColumn("history_path", F.lit(target)).withColumn("history_rows", F.lit(written))
 
 
+def semester_retrain_job(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF,
+                         model_dir: str | None = None, history_dir: str | None = None,
+                         course: CourseTables | None = None) -> DataFrame:
+    """The once-a-semester job: build the new semester's matrix, append it to
+    the stored history, fit the classifier on both and save it under its date."""
+    new = retrain_feature_matrix(spark, tables_dir, as_of, course=course)
+    return retrain_on(spark, tables_dir, new, as_of, model_dir, history_dir)
+
+
+def holdout_evaluation(spark: SparkSession, tables_dir: str, seed: int = 1, max_iter: int = 300) -> DataFrame:
+    """How often each level was predicted for the held-out rows of each true level.
+
+    The classifier is fitted twice on the training part of the exact stratified split: on all features
+    (``inputs='all'``), and without ``n_avglevel``, which nearly equals the label (``'no_avglevel'``).  Every pair of
+    levels gets a row, also pairs that never occur.
+    """
+    split = A.materialize(M.stratified_split_exact(training_rows(spark, tables_dir), 0.25, seed))
+    train, test = split.where(~F.col("is_test")), split.where("is_test")
+    labels = sorted(r[0] for r in train.select(LABEL).distinct().collect())
+    levels = F.array(*[F.lit(v).cast("int") for v in labels])
+    held_out = test.groupBy(F.col(LABEL).alias("label")).agg(F.count("*").alias("label_rows"))
+    tables = []
+    for inputs, features in (("all", SCALED_FEATURES),
+                             ("no_avglevel", [f for f in SCALED_FEATURES if f != "n_avglevel"])):
+        model = M.fit_level_model(train, labels, max_iter=max_iter, features=features)
+        seen = (M.predict_levels(model, test, 0, keep=["row_id", LABEL])
+                .groupBy(F.col(LABEL).alias("label"), F.col("predicted_label").cast("int").alias("predicted_label"))
+                .agg(F.count("*").alias("rows")))
+        pairs = (spark.range(1).select(F.explode(levels).alias("label"))
+                 .select("label", F.explode(levels).alias("predicted_label")))
+        tables.append(pairs.join(seen, ["label", "predicted_label"], "left").join(held_out, "label", "left")
+                      .select(F.lit(inputs).alias("inputs"), "label", "predicted_label",
+                              F.coalesce("rows", F.lit(0)).alias("rows"),
+                              F.coalesce("label_rows", F.lit(0)).alias("label_rows")))
+    return tables[0].unionByName(tables[1])
+
+
+def training_drift_check(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS_OF) -> DataFrame:
+    """Per feature, and for the label, how far the new semester's rows lie from the historical ones."""
+    return FT.distribution_distance(training_set_union(spark, tables_dir, as_of), [*SCALED_FEATURES, LABEL])
+
+
 def ensure_model(spark: SparkSession, tables_dir: str, day: int, model_dir: str | None = None) -> str:
     """Path of the newest model dated on or before run day D.
 

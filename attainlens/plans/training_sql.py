@@ -76,3 +76,23 @@ TRAINING_SET_UNION = f"WITH {_UNION}\nSELECT * FROM training"
 
 FEATURE_VECTOR_ASSEMBLY = (f"WITH {_UNION}\nSELECT [{_COLS}] AS features, maxlevel AS label "
                            "FROM training")
+
+# Both sides' shares at or below each value, by counting all values up to it.
+TRAINING_DRIFT_CHECK = f"""WITH {_UNION},
+cells AS (
+  UNPIVOT (SELECT origin, """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in [*_SCALED, "maxlevel"]) + """
+           FROM training) ON COLUMNS(* EXCLUDE origin) INTO NAME feature VALUE v
+),
+kept AS (SELECT feature, origin, round(v, 9) AS v FROM cells WHERE NOT isnan(v)),
+shares AS (
+  SELECT feature, v,
+         sum(count(*) FILTER (WHERE origin = 'history')) OVER upto / sum(count(*) FILTER (WHERE origin = 'history')) OVER whole
+           AS history,
+         sum(count(*) FILTER (WHERE origin = 'new')) OVER upto / sum(count(*) FILTER (WHERE origin = 'new')) OVER whole AS new
+  FROM kept GROUP BY feature, v WINDOW upto AS (PARTITION BY feature ORDER BY v), whole AS (PARTITION BY feature)
+)
+SELECT feature, (SELECT avg(v) FROM kept k WHERE k.feature = s.feature AND origin = 'history') AS history_mean,
+       (SELECT avg(v) FROM kept k WHERE k.feature = s.feature AND origin = 'new') AS new_mean,
+       max(abs(history - new)) AS distance
+FROM shares s GROUP BY feature
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from attainlens.plans import (
     assessment_jobs, assessment_sql, clickstream_jobs, clickstream_sql, daily, daily_sql,
-    snapshot_jobs, snapshot_sql, training_jobs, training_sql,
+    reports, reports_sql, snapshot_jobs, snapshot_sql, training_jobs, training_sql,
 )
 from oracle import assert_same
 
@@ -27,7 +27,9 @@ CASES = [
     (daily, daily_sql, ["daily_snapshot_merge", "gap_repair"]),
     (training_jobs, training_sql, [
         "first_half_engagement", "retrain_feature_matrix", "training_set_union",
-        "feature_vector_assembly"]),
+        "feature_vector_assembly", "training_drift_check"]),
+    (reports, reports_sql, ["level_shortfall_alerts", "outcome_attainment_report", "prediction_backtest",
+                            "risk_episode_log"]),
 ]
 
 PARAMS = [(jobs, sqls, name) for jobs, sqls, names in CASES for name in names]
