@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attainlens.llm import bpe, exact_search, packing, quality_model, quality_rules, simhash, token_counts, toxicity
-from attainlens.llm import web_archive
+from attainlens.llm import bpe, divergence, exact_search, main_text, packing, prefix_trie, quality_model, quality_rules
+from attainlens.llm import simhash, token_counts, toxicity, web_archive
 from attainlens.llm.common import id_bucket, table, tokenizer_path
 from attainlens.session import work_path
 
@@ -88,3 +88,21 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                     token_counts.token_count(spark, text, path).alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words differ from its language's, and from those of each other source."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, tables_dir, "pages")
+    return (pages.select("page_id", "url", main_text.extracted_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The openings that conversations share, with conversations rebuilt on common ones."""
+    turns = prefix_trie.ordered_turns(table(spark, tables_dir, "conversations"))
+    return prefix_trie.prefix_trie(prefix_trie.with_shared_openings(turns))
