@@ -197,7 +197,7 @@ def newest_history(spark: SparkSession, tables_dir: str, history_dir: str, befor
     return spark.read.parquet(f"{history_dir.rstrip('/')}/{HISTORY_PREFIX}{days[-1]}")
 
 
-def appended_history(history: DataFrame, new: DataFrame, day: int) -> DataFrame:
+def appended_history(history: DataFrame, new: DataFrame, day: int | None = None) -> DataFrame:
     """The training history with a semester's new rows appended, in the
     history layout: ``row_no`` (a row's index within its class block, as the
     history's index restarts per class), ``added_on`` (the retraining that
@@ -207,7 +207,7 @@ def appended_history(history: DataFrame, new: DataFrame, day: int) -> DataFrame:
     added = F.col(ADDED) if ADDED in history.columns else F.lit(None)
     numbered = positions_in_order(new, ["class_id"], [F.col("user_id").asc()], "_pos")
     return history.select("row_no", added.cast("int").alias(ADDED), *columns).unionByName(
-        numbered.select((F.col("_pos") - 1).alias("row_no"), F.lit(day).alias(ADDED), *columns))
+        numbered.select((F.col("_pos") - 1).alias("row_no"), F.lit(day).cast("int").alias(ADDED), *columns))
 
 
 def retrain_on(spark: SparkSession, tables_dir: str, new: DataFrame, as_of, model_dir: str | None = None,
