@@ -52,10 +52,19 @@ def first_half_engagement(spark: SparkSession, tables_dir: str, as_of=RETRAIN_AS
     return _window_engagement(events, windows, distinct)
 
 
+#: Class windows are 24 bytes each; up to this many are sent to every task.
+MOST_WINDOWS_SENT = 1_000_000
+
+
 def _window_engagement(events: DataFrame, windows: DataFrame, distinct: str = "per_file") -> DataFrame:
-    """Counters inside each class's window.  Per-file counts are made before the windows are joined, so what the
-    join moves is one row per enrolment and file, never the clickstream."""
+    """Counters inside each class's window.
+
+    The windows go to the clickstream, which so stays where it is.  Only if there are too many of them are per-file
+    counts made first and joined by class: one row per enrolment and file moves then.
+    """
     signals = C.signal_rows(events, "product")
+    if windows.count() <= MOST_WINDOWS_SENT:
+        return C.period_engagement(FT.events_in_class_windows(signals, F.broadcast(windows)), distinct)
     if distinct == "per_file":
         return C.sum_files(FT.events_in_class_windows(C.file_engagement(signals), windows))
     return C.period_engagement(FT.events_in_class_windows(signals, windows), distinct)

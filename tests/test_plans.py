@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from attainlens.plans import assessment_jobs, clickstream_jobs, snapshot_jobs
+import re
+
+import pytest
+
+from attainlens.plans import assessment_jobs, clickstream_jobs, snapshot_jobs, training_jobs
 
 
 def _plan(df) -> str:
@@ -45,3 +49,22 @@ def test_event_store_day_read_prunes_partitions(spark, sf001, scratch):
     assert "PartitionFilters" in plan and "export_day" in plan.split("PartitionFilters")[1][:200]
     days = {r[0] for r in df.select("export_day").distinct().collect()}
     assert [str(d) for d in days] == ["2024-04-28"]
+
+
+@pytest.mark.parametrize("distinct", ["per_file", "exact"])
+def test_clicks_are_not_moved_by_class(spark, sf001, distinct):
+    """Whatever Spark itself takes for small, class windows are sent to the clickstream and never the other way."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(training_jobs.first_half_engagement(spark, sf001, distinct=distinct))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert not re.search(r"hashpartitioning\(class_id#\d+L?, \d+\)", plan)
+
+
+def test_many_class_windows_give_the_same_counts(spark, sf001, monkeypatch):
+    few = training_jobs.first_half_engagement(spark, sf001).collect()
+    monkeypatch.setattr(training_jobs, "MOST_WINDOWS_SENT", 0)
+    assert few and sorted(few) == sorted(training_jobs.first_half_engagement(spark, sf001).collect())
