@@ -45,37 +45,46 @@ def test_measures(spark, sf01, odd_documents):
     assert quality_verdicts(documents(spark, [])).count() == 0
 
 
-def test_recurring_lines_deplete_pages_but_copies_do_not(spark):
-    def prose(seed, n):
-        return " ".join(f"w{chr(97 + seed % 26)}{chr(97 + seed // 26)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n))
+def prose(seed, n):
+    return " ".join(f"w{chr(97 + seed % 26)}{chr(97 + seed // 26)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n))
 
+
+def plain_verdicts(rows, limit=20):
+    """Who is kept, by counting each host's lines over its distinct texts; rows are (id, text, host)."""
+    def lines(text):
+        even = re.sub("[0-9]+", "0", text or "").lower().split("\n")
+        return [x.strip(" ") for x in even if x.strip(" ")]
+
+    texts = Counter()
+    for text, host in {(t or "", h) for _, t, h in rows}:
+        texts.update((host, x) for x in set(lines(text)))
+    kept = {}
+    for i, text, host in rows:
+        n, repeated = plain_measures(text)[0], plain_measures(text)[4]
+        gone = sum(len(x.split(" ")) for x in lines(text) if texts[host, x] > limit)
+        kept[i] = n >= 50 and 100 * repeated <= 50 * n and n - gone >= 0.3 * n
+    return kept
+
+
+def test_lines_of_many_distinct_documents_don_t_count(spark):
     menu = "\n".join(prose(600 + k, 15) for k in range(6))
     rows = [(i, f"{menu}\n{prose(i, 8)}", "shop") for i in range(40)]  # little but the site's menu
     rows += [(100 + i, f"{menu}\n{prose(i, 200)}", "shop") for i in range(60)]
-    rows += [(200 + i, prose(300, 30) + "\n" + prose(301, 60), "shop") for i in range(50)]  # exact copies
-    rows += [(300 + i, f"{prose(302, 90)}\n{prose(303, 90)}\nnote {prose(i, 2)}", "shop") for i in range(50)]  # near copies
-    rows += [(500, f"{menu}\n{prose(5, 8)}", None)]
+    rows += [(200 + i, prose(300, 30) + "\n" + prose(301, 60), "shop") for i in range(50)]  # exact copies are one text
+    rows += [(300 + i, f"{prose(302, 90)}\n{prose(303, 90)}\nnote {prose(i, 2)}", "shop") for i in range(50)]  # 50 texts
+    rows += [(400 + i, f"{prose(304, 90)}\n{prose(305, 90)}\nnote {prose(i, 2)}", "shop") for i in range(20)]  # at the limit
+    rows += [(500, f"{menu}\n{prose(5, 8)}", None), (501, None, "shop"), (502, "", None)]
     kept = {r.doc_id: r.kept for r in quality_verdicts(documents(spark, rows)).collect()}
-    assert not any(kept[i] for i in range(40))
-    assert all(kept[i] for i in kept if i >= 100)
+    assert kept == plain_verdicts(rows)
+    assert {i // 100 for i in kept if kept[i]} == {1, 2, 4, 5}
 
 
-def test_pages_of_mostly_menu_are_rejected_without_richer_pages_beside_them(spark):
-    def prose(seed, n):
-        return " ".join(f"w{chr(97 + seed % 26)}{chr(97 + seed // 26)}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n))
-
-    menu = "\n".join(prose(600 + k, 17) for k in range(5))
-    article = [prose(500 + k, 40) for k in range(4)]
-    rows = [(i, f"{menu}\n{prose(i, 15)}", "shop") for i in range(100)]  # 85% menu
-    # near copies of one article, each with a word changed in one of its lines
-    rows += [(200 + i, "\n".join(a.replace(a.split()[i % 40], f"x{chr(97 + i % 26)}") if k == i % 4 else a
-                                 for k, a in enumerate(article)), "news") for i in range(100)]
-    kept = {r.doc_id: r.kept for r in quality_verdicts(documents(spark, rows)).collect()}
-    assert not any(kept[i] for i in range(100))
-    assert all(kept[i] for i in range(200, 300))
-
-    rows = rows[:30] + [(1000 + i, "unrelated", "shop") for i in range(20_000)]  # a section of a large host
-    assert quality_verdicts(documents(spark, rows)).where("doc_id < 30 and kept").count() == 0
+@pytest.mark.parametrize("own_words", [6, 10, 12])
+def test_depleted_pages_are_rejected_however_little_is_their_own(spark, own_words):
+    menu = "\n".join(prose(600 + k, 20) for k in range(5))
+    rows = [(i, f"{menu}\n{prose(i, own_words)}", "shop") for i in range(100)]
+    rows += [(1000 + i, "unrelated", "shop") for i in range(20_000)]  # a section of a large host
+    assert quality_verdicts(documents(spark, rows)).where("doc_id < 100 and kept").count() == 0
 
 
 def test_licences(spark):
