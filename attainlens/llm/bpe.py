@@ -32,6 +32,10 @@ NOT_WHITE = regex.compile("[\x1c-\x1f]")
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
 #: Words longer than this are merged one by one.
 LONG_WORD = 256
+#: Texts are taken together until they have this many characters.
+CHARACTERS_AT_ONCE = 4_000_000
+#: Characters that cached words have on average, at most.
+CACHED_WORD_LENGTH = 8
 #: Key of a tree leaf whose pair can't be merged.
 FREE = np.int32(2**31 - 1)
 
@@ -47,7 +51,8 @@ class WordBpe:
     """A byte-level BPE vocabulary whose words end in a suffix, lower case only."""
 
     def __init__(self, definition: str, cache_words: int = 400_000):
-        """``definition``: the tokenizer's JSON text.  ``cache_words``: encoded words kept in memory."""
+        """``definition``: the tokenizer's JSON text.  ``cache_words``: encoded words of common length kept in memory,
+        or fewer longer ones."""
         spec = json.loads(definition)
         model = spec["model"]
         vocab, self.suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -218,20 +223,21 @@ class WordBpe:
     def encode_texts(self, texts: list[str | None], cache: dict, value) -> Iterator[list]:
         """For each text, the cached values of its chunks in order; a null text is empty.
 
-        Whenever the cache would outgrow ``cache_words`` chunks, only those of the texts at hand stay, so memory is
+        Whenever the cached words would outgrow their total length, only those of the texts at hand stay, so memory is
         bounded and frequent words are not encoded again.
         """
         at = 0
         while at < len(texts):
             new, batch, seen = set(), [], 0
-            while at < len(texts) and seen < 2_000_000:
-                batch.append(self.chunks(texts[at] or ""))
+            while at < len(texts) and seen < CHARACTERS_AT_ONCE:
+                text = texts[at] or ""
+                batch.append(self.chunks(text))
                 new.update(batch[-1])
-                seen += len(batch[-1])
+                seen += len(text)
                 at += 1
             known = new & cache.keys()
             new -= known
-            if len(cache) + len(new) > self.cache_words:
+            if sum(map(len, cache)) + sum(map(len, new)) > CACHED_WORD_LENGTH * self.cache_words:
                 kept = {c: cache[c] for c in known}
                 cache.clear()
                 cache.update(kept)
@@ -244,12 +250,12 @@ class WordBpe:
 _LOADED: dict[str, tuple[WordBpe, dict]] = {}
 
 
-def loaded(definition: str, purpose: str) -> tuple[WordBpe, dict]:
+def loaded(definition: str, purpose: str, cache_words: int = 400_000) -> tuple[WordBpe, dict]:
     """The vocabulary and a word cache of this Python process, kept from task to task."""
     key = f"{purpose}:{hashlib.sha256(definition.encode()).hexdigest()}"
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = WordBpe(definition), {}
+        _LOADED[key] = WordBpe(definition, cache_words), {}
         gc.set_threshold(500_000, 20, 100)  # the cache holds very many objects, and none in cycles
     return _LOADED[key]
 
@@ -266,7 +272,7 @@ def encoding(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
 
     @F.pandas_udf("n_tokens long, ids string, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe, cache = loaded(definition.value, "text")
+        bpe, cache = loaded(definition.value, "text", 150_000)  # two strings for each word
 
         def value(ids):
             return (" ".join(map(str, ids.tolist())), " ".join([bpe.tokens[i] for i in ids.tolist()])) if len(ids) else None
