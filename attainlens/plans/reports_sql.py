@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from attainlens.plans.assessment_sql import _ATTACHED, _REQUIRED, DAILY, _facts_cte, _recent
-from attainlens.plans.clickstream_sql import _id
+from attainlens.plans.clickstream_sql import _HOUR, _LOADS, _id
 
 _PREDICTED = f"""
 readable AS (
@@ -65,3 +65,40 @@ SELECT user_id, class_id, min(date_today) AS first_day, max(date_today) AS last_
        max(n) = (SELECT max(n) FROM stored_days) AS is_open
 FROM episodes GROUP BY user_id, class_id, episode
 """
+
+STUDENT_ABSENCE_REPORT = f"""WITH {_facts_cte(_recent(DAILY))},{_PREDICTED},{_LOADS},
+visits AS (
+  SELECT user_id, CAST(unnest(regexp_extract_all(url, 'class/(\\d+)', 1)) AS BIGINT) AS class_id,
+         CAST({_HOUR} + INTERVAL 7 HOUR AS DATE) AS day
+  FROM loads
+),
+seen AS (SELECT user_id, class_id, max(day) AS last_seen FROM visits WHERE day < DATE '2024-04-29' GROUP BY ALL),
+refreshed AS (
+  SELECT {_id('user_id')} AS user_id, {_id('class_id')} AS class_id, max(last_updated_dt) AS last_refresh
+  FROM daily_snapshots WHERE date_today = 20240428 GROUP BY ALL
+)
+SELECT user_id, class_id, last_seen, CAST(DATE '2024-04-28' - last_seen AS INTEGER) AS days_away, last_refresh,
+       predicted_label
+FROM (SELECT DISTINCT user_id, class_id FROM facts) LEFT JOIN seen USING (user_id, class_id)
+LEFT JOIN refreshed USING (user_id, class_id)
+LEFT JOIN (SELECT * FROM predicted WHERE date_today = 20240428) p USING (user_id, class_id)
+"""
+
+GRADE_LOSS_AUDIT = f"""WITH {_facts_cte(_recent(DAILY))},
+reasons AS (
+  SELECT a.class_id, g.user_id, CASE
+    WHEN a.id IS NULL THEN 'activity'
+    WHEN NOT coalesce({_recent(DAILY)}, false) THEN 'start'
+    WHEN NOT EXISTS (SELECT 1 FROM live_classes c JOIN semesters s ON s.id = c.semester_id
+                     WHERE c.id = a.class_id AND c.type = 'obem') THEN 'class'
+    WHEN a.class_id NOT IN (SELECT class_id FROM chosen_classes) THEN 'siblings'
+    WHEN g.cri_id NOT IN (SELECT cri_id FROM graded_criteria) THEN 'criterion'
+    WHEN NOT EXISTS (SELECT 1 FROM graded_criteria c JOIN outcomes o USING (outcome)
+                     WHERE c.cri_id = g.cri_id AND o.class_id = a.class_id) THEN 'outcome'
+    WHEN NOT EXISTS (SELECT 1 FROM handed_in h WHERE h.user_id = g.user_id AND h.activity_id = g.activity_id) THEN 'submission'
+    WHEN g.cri_level_id NOT IN (SELECT cri_level_id FROM levels) THEN 'level'
+    ELSE 'kept' END AS reason
+  FROM act_sub_points g LEFT JOIN activities a ON a.id = g.activity_id
+)
+SELECT class_id, reason, count(*) AS grades, count(DISTINCT user_id) AS students FROM reasons GROUP BY class_id, reason
+"""

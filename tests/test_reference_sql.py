@@ -29,7 +29,7 @@ CASES = [
         "first_half_engagement", "retrain_feature_matrix", "training_set_union",
         "feature_vector_assembly", "training_drift_check"]),
     (reports, reports_sql, ["level_shortfall_alerts", "outcome_attainment_report", "prediction_backtest",
-                            "risk_episode_log"]),
+                            "risk_episode_log", "student_absence_report", "grade_loss_audit"]),
 ]
 
 PARAMS = [(jobs, sqls, name) for jobs, sqls, names in CASES for name in names]

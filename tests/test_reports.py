@@ -84,3 +84,29 @@ def test_episodes_bridge_days_missing_from_the_store(spark, course, predictions)
     got = sorted(tuple(r) for r in R.risk_episode_log(spark, folder, course=course).collect())
     assert [(r[0], *r[2:5], r[7]) for r in got] == [(1, 20240410, 20240413, 3, False), (2, 20240410, 20240410, 1, False),
                                                     (2, 20240413, 20240414, 2, True)]
+
+
+def test_every_lost_grade_is_quarantined_with_its_first_reason(spark, course, scratch):
+    def more(name, rows):
+        return course[name].union(spark.createDataFrame(rows, course[name].schema))
+
+    gone = dt.datetime(2024, 3, 1)
+    broken = CourseTables.from_frames(spark, {
+        **{n: course[n] for n in ("semesters", "course_outcomes")},
+        "classes": more("classes", [(8, "B", "regular", 1, None), (9, "C", "obem", 1, None)]),
+        "activities": more("activities", [(60, 7, "task", None, NOW, None), (61, 8, "task", NOW, NOW, None),
+                                          (62, 9, "task", NOW, NOW, gone)]),  # class 9 has no live activity
+        "criterias": more("criterias", [(5, 70, gone), (6, 99, None)]),
+        "cri_levels": more("cri_levels", [(90, 1, 3, 0, gone)]),
+        "activity_submissions": course["activity_submissions"],
+        "act_sub_points": more("act_sub_points", [
+            (1, 404, 1, 12), (1, 60, 404, 12), (1, 61, 1, 12), (1, 62, 1, 12), (1, 50, 5, 12), (1, 50, 6, 12),
+            (4, 50, 1, 12), (1, 50, 1, 90), (1, 50, 1, 90)]),
+    })
+    got = {(r.class_id, r.reason): (r.grades, r.students)
+           for r in R.grade_loss_audit(spark, "", quarantine_dir=scratch, course=broken).collect()}
+    assert got == {(None, "activity"): (1, 1), (7, "start"): (1, 1), (8, "class"): (1, 1), (9, "siblings"): (1, 1),
+                   (7, "criterion"): (1, 1), (7, "outcome"): (1, 1), (7, "submission"): (1, 1), (7, "level"): (2, 1),
+                   (7, "kept"): (8, 3)}
+    lost = spark.read.parquet(scratch + "/grade_quarantine/20240429")
+    assert lost.count() == 9 and lost.where("reason = 'level'").select("cri_level_id").distinct().first()[0] == 90
