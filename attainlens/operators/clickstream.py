@@ -11,14 +11,14 @@ from __future__ import annotations
 import functools
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attainlens.functions import urls
 from attainlens.functions.ids import canonical_id
 from attainlens.functions.times import (
-    export_day, export_hour, export_hour_instant, ntz_utc_to_instant,
+    export_day, export_hour, export_hour_instant, instant_to_ntz_utc, local_date_of_utc, ntz_utc_to_instant,
 )
 from attainlens.operators.numbering import positions_in_order
 from attainlens.schemas import (
@@ -247,3 +247,24 @@ def late_arrival_profile(events: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         F.sum("_late").cast("bigint").alias("late_rows"),
         F.sum("_ahead").cast("bigint").alias("ahead_rows"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows")))
+
+
+def study_time(events: DataFrame, longest_pause: int = 1800, tz: str = LOCAL_TZ) -> DataFrame:
+    """Seconds that each student was active in each class per week (its Monday), and in how many sessions.
+
+    A moment of a session lasts until the session's next one, or no time at all if that is more than
+    ``longest_pause`` seconds away.  It counts in full for every class named in a URL of that moment.  Device times
+    decide, so events delivered late or twice change nothing.
+    """
+    rows = events.select(canonical_id("user_id").alias("user_id"), "session_id", F.unix_micros("client_event_time").alias("at"),
+                         urls.class_ids("event_properties.CURRENT_URL").alias("classes"))
+    moments = (rows.where(F.col("user_id").isNotNull()).groupBy("user_id", "session_id", "at")
+               .agg(F.array_distinct(F.flatten(F.collect_set("classes"))).alias("classes")))
+    pause = F.lead("at").over(Window.partitionBy("user_id", "session_id").orderBy("at")) - F.col("at")
+    day = local_date_of_utc(instant_to_ntz_utc(F.timestamp_micros("at")), tz)
+    return (moments.withColumns({"lasted": F.when(pause <= longest_pause * 1_000_000, pause).otherwise(0),
+                                 "week": F.date_sub(day, F.weekday(day))})
+            .select("user_id", "session_id", "week", "lasted", F.explode("classes").alias("class_id"))
+            .select("user_id", F.col("class_id").try_cast("bigint").alias("class_id"), "week", "session_id", "lasted")
+            .where(F.col("class_id").isNotNull()).groupBy(*K, "week")
+            .agg((F.sum("lasted") / 1_000_000).alias("seconds"), F.count_distinct("session_id").alias("sessions")))

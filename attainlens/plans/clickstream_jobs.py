@@ -73,3 +73,8 @@ def event_store_by_day(spark: SparkSession, tables_dir: str, store_dir: str | No
     store = store_dir or work_path(spark, "event_store", fresh=True)
     write_event_store(page_events(spark, tables_dir), store)
     return read_event_store(spark, store)
+
+
+def class_study_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each student was active in each class per week, from the times between their events."""
+    return C.study_time(page_events(spark, tables_dir))

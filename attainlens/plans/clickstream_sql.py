@@ -121,3 +121,19 @@ DAILY_ENGAGEMENT = (f"WITH {_PRODUCT}\nSELECT user_id, class_id, {_COUNTERS}\n"
 
 EVENT_STORE_BY_DAY = (f"SELECT {_EVENT_COLS}, CAST({_HOUR} + INTERVAL 7 HOUR AS DATE) AS export_day "
                       "FROM page_events")
+
+CLASS_STUDY_TIME = f"""
+WITH clicks AS (
+  SELECT {_id('user_id')} AS user_id, session_id, client_event_time AS clicked_at,
+         regexp_extract_all({_URL}, 'class/(\\d+)', 1) AS named
+  FROM page_events
+),
+moments AS (
+  SELECT user_id, session_id, clicked_at, date_diff('microsecond', clicked_at, lead(clicked_at) OVER (PARTITION BY user_id, session_id ORDER BY clicked_at)) AS pause
+  FROM (SELECT DISTINCT user_id, session_id, clicked_at FROM clicks WHERE user_id IS NOT NULL)
+),
+places AS (SELECT DISTINCT user_id, session_id, clicked_at, CAST(unnest(named) AS BIGINT) AS class_id FROM clicks)
+SELECT user_id, class_id, CAST(date_trunc('week', timezone('UTC', clicked_at) + INTERVAL 7 HOUR) AS DATE) AS week,
+       sum(CASE WHEN pause <= 1800000000 THEN pause ELSE 0 END) / 1e6 AS seconds, count(DISTINCT session_id) AS sessions
+FROM moments JOIN places USING (user_id, session_id, clicked_at) GROUP BY ALL
+"""

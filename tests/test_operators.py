@@ -291,3 +291,18 @@ def test_spent_seconds_from_numeric_column(spark):
     got = [tuple(r) for r in df.select(spent_seconds("s", numeric=True),
                                         spent_seconds("s", False, numeric=True)).collect()]
     assert got == [(605, 605), (3600, 90000), (0, 0)]
+
+
+def test_study_time_ends_at_long_pauses_and_counts_for_every_class_named(spark):
+    base = dt.datetime(2024, 1, 14, 16, 50, tzinfo=dt.timezone.utc)  # a Sunday, ten minutes before local midnight
+
+    def click(minutes, url, user="5", session=1):
+        return (user, session, base + dt.timedelta(minutes=minutes), {"CURRENT_URL": url})
+
+    rows = [click(0, "/class/1"), click(0, "/class/1"), click(5, "/class/1/class/2"), click(5, None),  # one moment each
+            click(15, "/home"), click(45, "/class/2"),          # the pause of 30 minutes still counts for /home alone
+            click(76, "/class/2"), click(80, "/class/2", session=2), click(3, "/class/1", user=None)]
+    events = spark.createDataFrame(rows, "user_id string, session_id long, client_event_time timestamp, "
+                                         "event_properties struct<CURRENT_URL:string>")
+    got = {(r.class_id, str(r.week)): (r.seconds, r.sessions) for r in C.study_time(events).collect()}
+    assert got == {(1, "2024-01-08"): (900.0, 1), (2, "2024-01-08"): (600.0, 1), (2, "2024-01-15"): (0.0, 2)}

@@ -20,7 +20,7 @@ CASES = [
     (clickstream_jobs, clickstream_sql, [
         "url_signal_rows", "url_signal_rows_once", "local_day_events", "view_numbering",
         "late_arrival_profile", "event_flatten", "period_engagement_exact", "daily_engagement",
-        "event_store_by_day"]),
+        "event_store_by_day", "class_study_time"]),
     (snapshot_jobs, snapshot_sql, [
         "daily_increment_join", "increment_consistency_check", "collect_history_lists",
         "scoring_feature_matrix", "prediction_lookup", "tagged_item_import"]),
