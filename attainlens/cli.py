@@ -7,8 +7,10 @@
     python -m attainlens.cli lookup  --store S --day 20240429 [--class-id 170005] --out O
     python -m attainlens.cli land    --incoming I --table E --progress P
     python -m attainlens.cli land-archives --incoming Z --table E
+    python -m attainlens.cli release --tables T --store S --models M --day 20240422
+    python -m attainlens.cli erase   --events-store E --store S --students IDS
 
-``daily``, ``repair``, ``backfill`` and ``retrain`` take ``--database <JDBC URL>``
+``daily``, ``repair``, ``backfill``, ``retrain`` and ``release`` take ``--database <JDBC URL>``
 to read the course tables from the database itself.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so the usual
@@ -62,7 +64,18 @@ def main(argv: list[str] | None = None) -> int:
     backfill.add_argument("--store", required=True)
     backfill.add_argument("--events-store", help="day-partitioned event table to read instead of the export")
 
-    for job in (daily, repair, retrain, backfill):
+    release = sub.add_parser("release", help="retrain as of a day, and score the stored snapshots with the models in force")
+    release.add_argument("--tables", required=True)
+    release.add_argument("--store", required=True)
+    release.add_argument("--models", required=True)
+    release.add_argument("--day", type=int, required=True)
+
+    erase = sub.add_parser("erase", help="erase students from the event store and the daily store")
+    erase.add_argument("--events-store", required=True)
+    erase.add_argument("--store", required=True)
+    erase.add_argument("--students", required=True, help="text file with one user id per line")
+
+    for job in (daily, repair, retrain, backfill, release):
         job.add_argument("--database", help="JDBC URL of the course database, read instead of the tables' course files")
 
     lookup = sub.add_parser("lookup", help="one day's predictions, for a class or all")
@@ -110,6 +123,15 @@ def main(argv: list[str] | None = None) -> int:
         report = semester_retrain_job(spark, args.tables, as_of=args.as_of, model_dir=args.models,
                                       history_dir=args.history, course=course)
         print(json.dumps(report.first().asDict()))
+    elif args.command == "release":
+        from attainlens.plans.releases import release_model, rescore_snapshots
+        path = release_model(spark, args.tables, args.models, args.day, course)
+        print(json.dumps({"model": path, "rows": rescore_snapshots(spark, args.store, args.models).count()}))
+    elif args.command == "erase":
+        from attainlens.plans.erasure import erase_students
+        students = spark.read.text(args.students).withColumnRenamed("value", "user_id")
+        for day in erase_students(spark, students, args.events_store, args.store).where("rows_erased > 0").collect():
+            print(json.dumps(day.asDict()))
     elif args.command == "lookup":
         from attainlens.plans.daily import lookup_predictions
         lookup_predictions(spark, args.store, args.day, args.class_id).write.mode("overwrite").json(args.out)

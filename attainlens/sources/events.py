@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from attainlens.functions.times import export_day
 from attainlens.schemas import LOCAL_TZ, PAGE_EVENT_COLUMNS, PAGE_EVENT_SCHEMA
 from attainlens.session import checkpoint_root, is_local_path, local_fs_path
-from attainlens.sources.store import hadoop_path
+from attainlens.sources.store import NO_DAY, hadoop_path
 
 JSON_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]"
 LINES_PER_BATCH = 20_000
@@ -203,8 +203,8 @@ def write_delivery(rows: DataFrame, store_dir: str, delivery: str) -> None:
     replaces itself and nothing else.  Days rewritten since they first took in this delivery are left as they are."""
     marks = _names(rows.sparkSession, f"{store_dir.rstrip('/')}/{COVERED}/*/{delivery}")
     if marks:
-        covered = F.col("export_day").cast("string").isin([m.getParent().getName() for m in marks])
-        rows = rows.where(~F.coalesce(covered, F.lit(False)))
+        day = F.coalesce(F.col("export_day").cast("string"), F.lit(NO_DAY))
+        rows = rows.where(~day.isin([m.getParent().getName() for m in marks]))
     (rows.withColumn("delivery", F.lit(delivery)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("export_day", "delivery").parquet(store_dir))
 
@@ -213,20 +213,22 @@ def day_partition_path(store_dir: str, day: str) -> str:
     return f"{store_dir.rstrip('/')}/export_day={day}"
 
 
-def replace_event_day(events: DataFrame, store_dir: str, day: str, tz: str = LOCAL_TZ) -> None:
-    """Rewrite one day's partition with ``events`` (rows of other days are refused).
+def replace_event_day(events: DataFrame, store_dir: str, day: str | None, tz: str = LOCAL_TZ) -> None:
+    """Rewrite one day's partition with ``events`` (rows of other days are refused); None is that of rows without a day.
 
     The day's directory is overwritten as a whole, so an empty result clears
     the day instead of leaving old files behind.  A stream that landed part of
     the day goes on: new files are added, and a batch that it tries again is
     not, as the rewrite stands for it.
     """
-    _cover_deliveries(events.sparkSession, store_dir, day)
+    folder = day or NO_DAY
+    _cover_deliveries(events.sparkSession, store_dir, folder)
     rows = (events.select(*PAGE_EVENT_COLUMNS)
             .withColumn("export_day", export_day("site", tz))
-            .where(F.col("export_day") == F.lit(day).cast("date"))
+            .where(F.col("export_day").eqNullSafe(F.lit(day).cast("date")))
             .drop("export_day").withColumn("delivery", F.lit(REWRITE)))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("delivery").parquet(day_partition_path(store_dir, day))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("delivery").parquet(
+        day_partition_path(store_dir, folder))
 
 
 def read_event_store(spark: SparkSession, store_dir: str, day: str | None = None) -> DataFrame:
