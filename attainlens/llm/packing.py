@@ -6,11 +6,13 @@ configuration says how many pieces of each length fill one sequence.  The
 linear program asks for the fewest sequences that hold all pieces; it is solved
 by multiplicative weights: each length has a price, a knapsack dynamic program
 finds the configuration worth most, and the lengths that it serves get cheaper.
-Whole uses of the configurations are kept, and best fit places what is left.
+Its uses of configurations are rounded to whole sequences; best fit places the
+last few pieces.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -47,70 +49,91 @@ def token_pieces(spark, text: Column, tokenizer_file: str, capacity: int, end_id
     return cut(text)
 
 
-def best_configuration(lengths: np.ndarray, counts: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How many pieces of each length the most valuable full sequence takes.
+def dearest_of_each_stretch(prices: np.ndarray, stretches: int) -> np.ndarray:
+    """Cut the lengths into stretches of neighbours and take the highest price of each: candidates long and short."""
+    return np.array([int(part[prices[part].argmax()])
+                     for part in np.array_split(np.arange(len(prices)), min(stretches, len(prices)))])
 
-    A knapsack over the capacity in which a length may repeat, but not more often than it occurs.
+
+def best_configuration(lengths: np.ndarray, counts: np.ndarray, prices: np.ndarray, capacity: int,
+                       stretches: int = 48) -> tuple[tuple[int, int], ...]:
+    """The pieces of the sequence worth most, as pairs of a length's index and how many pieces it takes.
+
+    ``prices`` are per token.  A knapsack over the capacity, in which no length is taken more often than it occurs;
+    copies come in bundles of 1, 2, 4 and so on.
     """
-    best = np.zeros(capacity + 1)
-    pick = np.full(capacity + 1, -1, np.int64)
-    for room in range(int(lengths[0]), capacity + 1):
-        fitting = np.searchsorted(lengths, room, "right")
-        values = best[room - lengths[:fitting]] + prices[:fitting]
-        i = int(values.argmax())
-        if values[i] > best[room - 1]:
-            best[room], pick[room] = values[i], i
-        else:
-            best[room] = best[room - 1]
-    taken, room = np.zeros(len(lengths), np.int64), capacity
-    while room > 0:
-        if pick[room] < 0:
-            room -= 1
-        else:
-            taken[pick[room]] += 1
-            room -= int(lengths[pick[room]])
-    return np.minimum(taken, counts)
-
-
-def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 200,
-                   step: float = 0.1, steepness: float = 8.0) -> list[tuple[int, np.ndarray]]:
+    best, bundles = np.zeros(capacity + 1), []
+    for i in dearest_of_each_stretch(prices, stretches)[::-1].tolist():
+        left, copies = min(int(counts[i]), capacity // int(lengths[i])), 1
+        while left:
+            copies = min(copies, left)
+            size = copies * int(lengths[i])
+            value = best[:-size] + size * prices[i]
+            better = value > best[size:] + 1e-9
+            best[size:][better] = value[better]
+            bundles.append((i, copies, size, better))
+            left, copies = left - copies, 2 * copies
+    taken, room = {}, capacity
+    for i, copies, size, better in reversed(bundles):
+        if room >= size and better[room - size]:
+            taken[i] = taken.get(i, 0) + copies
+            room -= size
+    return tuple(taken.items())
+
+
+def solve(lengths: np.ndarray, counts: np.ndarray, capacity: int, steepness: float = 30.0) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """The linear program's answer: how many sequences use each configuration, its lengths' indices and their copies.
+
+    In each round the configuration worth most serves a step of the scarcest of its lengths, and a length's price falls
+    exponentially with the share of it that has been served.  The rounds end when every length is served in full; as
+    others are served more than that by then, all uses are scaled down to the tokens there are.  Steps are finer with
+    fewer lengths, which each matter more, so that the number of rounds stays about the same.
+    """
+    step = min(0.5, max(0.02, len(lengths) / 5000))
+    share, uses = np.zeros(len(lengths)), {}
+    while share.min() < 1:
+        taken = best_configuration(lengths, counts, np.exp(-steepness * (share - share.min())), capacity)
+        at, copies = np.array(taken).T
+        amount = step * (counts[at] / copies).min()
+        share[at] += amount * copies / counts[at]
+        uses[taken] = uses.get(taken, 0) + amount
+    scale = (counts * lengths).sum() / (share * counts * lengths).sum()
+    return [(amount * scale, *np.array(taken).T) for taken, amount in uses.items()]
+
+
+def configurations(lengths: np.ndarray, counts: np.ndarray, capacity: int,
+                   rest: float = 0.02) -> Iterator[tuple[int, np.ndarray]]:
     """Configurations and how many sequences use each, so that every piece is placed exactly once.
 
-    ``lengths`` ascend and are at most ``capacity``; ``counts`` are positive.  In each round the configuration worth
-    most serves a ``step`` of the scarcest of its lengths, and a length's price falls exponentially with the share
-    of it that has been served.
+    ``lengths`` ascend and are at most ``capacity``; ``counts`` are positive.  The linear program's uses are rounded
+    down, then up as far as pieces are left.  It is solved again for the pieces that this leaves, until they hold no
+    more than the share ``rest`` of all tokens; best fit places these.  The work depends on the number of lengths, not
+    on that of pieces.
     """
-    simple = best_fit(lengths, counts, capacity)
-    if not len(lengths):
-        return simple
-    served, prices, uses = np.zeros(len(lengths)), lengths.astype(float), {}
-    for _ in range(rounds):
-        taken = best_configuration(lengths, counts, prices, capacity)
-        used = taken > 0
-        amount = step * (counts[used] / taken[used]).min()
-        served += amount * taken
-        uses[taken.tobytes()] = uses.get(taken.tobytes(), 0) + amount
-        share = served / counts
-        prices = lengths * np.exp(-steepness * (share - share.min()))
-    scale = (counts * lengths).sum() / (served * lengths).sum()
-    left, plan = counts.copy(), []
-    found = [(np.frombuffer(key, np.int64), amount * scale) for key, amount in uses.items()]
-    for taken, amount in sorted(found, key=lambda f: -int((f[0] * lengths).sum())):  # fullest first, rounded down
-        used = taken > 0
-        times = min(int(amount), int((left[used] // taken[used]).min()))
-        if times:
-            plan.append((times, taken))
-            left -= times * taken
-    plan += best_fit(lengths, left, capacity)
-    return min(plan, simple, key=lambda p: sum(n for n, _ in p))
-
-
-def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
+    left, few = counts.copy(), rest * (counts * lengths).sum()
+    while (left * lengths).sum() > few:
+        now = np.flatnonzero(left)
+        found = solve(lengths[now], left[now], capacity)
+        found.sort(key=lambda f: -int((lengths[now[f[1]]] * f[2]).sum()))  # fullest first
+        used = [0] * len(found)
+        for rounded in (math.floor, math.ceil):
+            for k, (amount, at, copies) in enumerate(found):
+                times = min(rounded(amount) - used[k], int((left[now[at]] // copies).min()))
+                if times > 0:
+                    taken = np.zeros(len(lengths), np.int64)
+                    taken[now[at]] = copies
+                    left -= times * taken
+                    used[k] += times
+                    yield times, taken
+    yield from best_fit(lengths, left, capacity)
+
+
+def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
     """Fill sequences one kind at a time: the longest piece left, then always the longest that still fits.
 
     As many equal sequences are made at once as the counts allow, so the work depends on the number of lengths.
     """
-    left, plan = counts.copy(), []
+    left = counts.copy()
     while left.any():
         taken, room = np.zeros(len(lengths), np.int64), capacity
         at = int(np.flatnonzero(left)[-1])
@@ -122,9 +145,8 @@ def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tup
             at = int(fitting[-1]) if len(fitting) else -1
         used = taken > 0
         times = int((left[used] // taken[used]).min())
-        plan.append((times, taken))
+        yield times, taken
         left -= times * taken
-    return plan
 
 
 def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from attainlens.llm import queries
+from attainlens.llm import packing, queries
 from attainlens.llm.bpe import WordBpe, encoding
 from attainlens.llm.common import tokenizer_path
 from attainlens.llm.packing import best_fit, configurations, pack
@@ -113,8 +113,20 @@ def test_configurations_serve_each_length_exactly(seed):
     rng = np.random.default_rng(seed)
     lengths = np.unique(rng.integers(1, 101, 30))
     counts = rng.integers(1, 2000, len(lengths))
-    plan = configurations(lengths, counts, 100)
+    plan = list(configurations(lengths, counts, 100))
     assert (sum(n * taken for n, taken in plan) == counts).all()
     assert all((taken * lengths).sum() <= 100 for _, taken in plan)
     best = max((lengths * counts).sum() / 100, counts[lengths > 50].sum())
-    assert sum(n for n, _ in plan) <= min(1.08 * best + 2, sum(n for n, _ in best_fit(lengths, counts, 100)))
+    # Best fit is no part of the plan but for its last pieces, and may be slightly better on so few lengths.
+    assert sum(n for n, _ in plan) <= min(1.08 * best + 2, 1.001 * sum(n for n, _ in best_fit(lengths, counts, 100))) + 1
+
+
+def test_the_program_places_nearly_all_tokens(monkeypatch):
+    rng = np.random.default_rng(9)
+    lengths, counts = np.unique(np.minimum(rng.lognormal(6.5, 1, 3000).astype(int) + 1, 4096), return_counts=True)
+    rest = []
+    monkeypatch.setattr(packing, "best_fit", lambda sizes, left, room: rest.append((sizes * left).sum()) or best_fit(sizes, left, room))
+    plan = list(configurations(lengths, counts, 4096))
+    tokens = (lengths * counts).sum()
+    assert (sum(n * taken for n, taken in plan) == counts).all() and rest[0] <= 0.02 * tokens
+    assert sum(n for n, _ in plan) <= 1.01 * tokens / 4096 + 1
