@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from attainlens.llm import queries
 from attainlens.llm.components import connected_components
 from attainlens.llm.exact_search import grid_vectors, top_k
-from attainlens.llm.simhash import fingerprint_of, links, near_duplicates
+from attainlens.llm.simhash import fingerprint_of, links, near_duplicates, without_near_duplicates
 
 from .conftest import documents
 
@@ -127,3 +127,11 @@ def test_search_with_ties_lengths_and_odd_rows(spark):
     few = spark.createDataFrame(rows[:3], table.schema)
     assert top_k(grid_vectors(few), F.col("id") == 0).count() == 2
     assert top_k(grid_vectors(table.limit(0)), F.col("id") == 0).count() == 0
+
+
+def test_near_duplicates_send_no_table_of_the_corpus_to_the_driver(spark):
+    docs = documents(spark, [(1, "one two three four five", "a"), (2, "something else", "a"), (3, None, "b")])
+    prints = spark.createDataFrame([(0,), (1,), (1 << 40,)], "fp long")
+    for table in (links(prints), without_near_duplicates(docs)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
