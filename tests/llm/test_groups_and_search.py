@@ -132,6 +132,6 @@ def test_search_with_ties_lengths_and_odd_rows(spark):
 def test_near_duplicates_send_no_table_of_the_corpus_to_the_driver(spark):
     docs = documents(spark, [(1, "one two three four five", "a"), (2, "something else", "a"), (3, None, "b")])
     prints = spark.createDataFrame([(0,), (1,), (1 << 40,)], "fp long")
-    for table in (links(prints), without_near_duplicates(docs)):
+    for table in (links(prints), near_duplicates(docs), without_near_duplicates(docs)):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
