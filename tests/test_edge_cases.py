@@ -63,7 +63,7 @@ def test_every_stored_row_has_its_own_stamp(spark):
 def test_models_belong_to_their_tables_and_are_never_newer_than_the_day(spark, sf001, scratch):
     assert training_jobs.model_store(spark, "/data/a") != training_jobs.model_store(spark, "/data/b")
     with pytest.raises(RuntimeError, match="no model dated"):
-        daily._model(spark, sf001, f"{scratch}/none", 20240429)
+        daily.level_model(spark, sf001, f"{scratch}/none", 20240429)
 
 
 def test_histories_grow_from_semester_to_semester(spark, sf001, scratch):
