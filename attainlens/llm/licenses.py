@@ -14,7 +14,7 @@ from importlib.resources import files as package_files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attainlens.llm.common import materialised
+from attainlens.llm.common import materialised, sorted_join
 
 #: Licence identifiers and the usual wording of one-line notices.
 LINES = (
@@ -79,33 +79,61 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^a-z0-9.+-]+|\.(?![0-9])"), "")
 
 
-def _weights(units: DataFrame, idf: DataFrame) -> DataFrame:
-    """Term weights of length 1: ``unit``, ``term``, ``weight``."""
-    counts = units.select("unit", F.explode(_terms(F.col("words"))).alias("term")).groupBy("unit", "term").agg(
-        F.count("*").alias("tf"))
-    raw = counts.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    length = raw.groupBy("unit").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    return raw.join(length, "unit").select("unit", "term", (F.col("weight") / F.col("length")).alias("weight"))
+def _counts(units: DataFrame) -> DataFrame:
+    """How often each term stands in each text: ``unit``, ``term``, ``tf``.  The empty term stands once in every text."""
+    terms = F.array_append(_terms(F.col("words")), "")
+    # texts move to where they are counted, as their terms would take more room
+    return (units.repartition("unit").select("unit", F.explode_outer(terms).alias("term"))
+            .groupBy("unit", "term").agg(F.count("*").alias("tf")))
 
 
 def classify_notices(notices: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.6) -> DataFrame:
     """The licence of each distinct text in column ``words``, by its digest ``unit``: ``unit``, ``license``, ``cosine``.
 
     ``templates`` has columns ``license`` and ``words``, by default those of ``standard_templates``.  Texts whose best cosine is below ``min_cosine`` are left out; ties go to the first name in the alphabet.
+
+    Terms that no template has only make a text's vector longer.  Each weighs at least its count, which shows most texts
+    to be too far from every template; these terms are looked up for the other texts alone.
     """
-    known = (standard_templates(notices.sparkSession) if templates is None else templates).select(
-        "license", "words", F.sha2("words", 256).alias("unit"))
-    units = notices.select("unit", "words").dropDuplicates(["unit"])
-    everything = units.union(known.select("unit", "words")).dropDuplicates(["unit"])
-    total = everything.agg(F.count("*").alias("total"))
-    idf = (everything.select("unit", F.explode(F.array_distinct(_terms(F.col("words")))).alias("term"))
-           .groupBy("term").agg(F.count("*").alias("df")).join(F.broadcast(total))
-           .select("term", (F.log((1 + F.col("total")) / (1 + F.col("df"))) + 1).alias("idf")))
-    wording = _weights(known.select("unit", "words").distinct(), idf).join(known, "unit").select(
-        F.col("unit").alias("template"), "license", "term", F.col("weight").alias("w"))
+    known = materialised((standard_templates(notices.sparkSession) if templates is None else templates).select(
+        "license", "words", F.sha2("words", 256).alias("unit")))
+    units = materialised(notices.select("unit", "words").union(known.select("unit", "words")).dropDuplicates(["unit"]))
+    seen = materialised(_counts(units).groupBy("term").agg(F.count("*").alias("df")))
+    total = seen.where("term = ''").select(F.col("df").alias("total"))
+    idf = seen.where("term != ''").join(F.broadcast(total)).select(
+        "term", (F.log((1 + F.col("total")) / (1 + F.col("df"))) + 1).alias("idf"))
+
     # as many rows as the templates have terms
-    close = (_weights(units, idf).join(F.broadcast(wording), "term").groupBy("unit", "template", "license")
-             .agg(F.sum(F.col("weight") * F.col("w")).alias("cosine")).where(F.col("cosine") >= min_cosine))
+    raw = materialised(idf.join(F.broadcast(_counts(known.dropDuplicates(["unit"]))), "term").select(
+        F.col("unit").alias("template"), "term", "idf", (F.col("tf") * F.col("idf")).alias("weight")))
+    length = raw.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    wording = materialised(raw.join(length, "template").groupBy("term", "idf").agg(
+        F.collect_list(F.struct("template", (F.col("weight") / F.col("length")).alias("w"))).alias("uses")))
+
+    # a text's product with itself, in the row without a template, is its squared length; other terms' idf counts as 1
+    weight = F.coalesce("idf", F.lit(1.0))
+    itself = F.struct(F.lit(None).cast("string").alias("template"), (F.col("tf") * weight).alias("w"))
+    products = (_counts(units).where("term != ''").join(F.broadcast(wording), "term", "left")
+                .select("unit", (F.col("tf") * weight).alias("weight"),
+                        F.explode_outer(F.when(F.col("uses").isNull(), F.array(itself))
+                                        .otherwise(F.array_append("uses", itself))).alias("use"))
+                .groupBy("unit", F.col("use.template").alias("template"))
+                .agg(F.sum(F.col("weight") * F.col("use.w")).alias("product")))
+    near = materialised(
+        products.groupBy("unit").agg(F.max(F.when(F.col("template").isNull(), F.col("product"))).alias("least"),
+                                     F.collect_list(F.when(F.col("template").isNotNull(), F.struct("template", "product")))
+                                     .alias("products"))
+        .select("unit", "least", F.filter("products", lambda p: p["product"] >= (min_cosine - 1e-9) * F.sqrt("least"))
+                .alias("products"))
+        .where(F.size("products") > 0))
+    others = (_counts(units.join(near.select("unit"), "unit", "left_semi")).where("term != ''")
+              .join(F.broadcast(wording.select("term")), "term", "left_anti"))
+    more = sorted_join(others, idf, "term").groupBy("unit").agg(
+        F.sum(F.col("tf") * F.col("tf") * (F.col("idf") * F.col("idf") - 1)).alias("more"))
+    close = (near.join(more, "unit", "left")
+             .select("unit", F.sqrt(F.col("least") + F.coalesce("more", F.lit(0.0))).alias("length"), F.inline("products"))
+             .withColumn("cosine", F.col("product") / F.col("length")).where(F.col("cosine") >= min_cosine)
+             .join(F.broadcast(known.select(F.col("unit").alias("template"), "license")), "template"))
     top = close.groupBy("unit").agg(F.min(F.struct((-F.round("cosine", 9)).alias("c"), "license")).alias("m"))
     return top.select("unit", F.col("m.license").alias("license"), (-F.col("m.c")).alias("cosine"))
 
@@ -121,28 +149,28 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     whole = F.regexp_replace(text, HOLDER, "")
     parts = F.array_distinct(F.filter(F.concat(
         F.split(text, "\n"), F.split(whole, COMMENT_END), F.split(whole, r"\n\s*\n")), lambda x: x.rlike(NOTICE)))
-    rows = files.select("file_id", "path", F.regexp_replace(path, "/?[^/]*$", "").alias("dir"),
-                        path.rlike(LICENCE_FILE).alias("is_licence"), F.xxhash64(text).alias("text_hash"),
-                        F.when(path.rlike(LICENCE_FILE), F.array_append(parts, whole))
-                        .when(text.rlike(NOTICE), parts).alias("units"))
-    notices = rows.where("units is not null").select("file_id", "path", "dir", "is_licence", "text_hash",
-                                                     F.explode_outer("units").alias("words")).withColumn(
-        "unit", F.sha2("words", 256))  # whole texts would be repeated with each of their terms
+    is_licence, folder = path.rlike(LICENCE_FILE), F.regexp_replace(path, "/?[^/]*$", "")
+    notices = (files.where(is_licence | text.rlike(NOTICE))
+               .select("file_id", "path", F.xxhash64(text).alias("text_hash"),
+                       F.explode_outer(F.when(is_licence, F.array_append(parts, whole)).otherwise(parts)).alias("words"))
+               .withColumn("unit", F.sha2("words", 256)))  # whole texts would be repeated with each of their terms
     found = notices.drop("words").join(classify_notices(notices.where("unit is not null"), templates, min_cosine), "unit")
     # reserved rights stand beside most licences, so they count only where nothing is granted
     best = F.min(F.struct((F.col("license") == "Proprietary").alias("reserved"), (-F.col("cosine")).alias("c"),
                           "license")).alias("own")
-    own = found.groupBy("file_id", "path", "text_hash").agg(best).select(
-        F.col("file_id").alias("f"), F.col("path").alias("p"), F.col("text_hash").alias("h"), "own")
+    own = materialised(found.groupBy("file_id", "path", "text_hash").agg(best).select(
+        F.col("file_id").alias("f"), F.col("path").alias("p"), F.col("text_hash").alias("h"), "own"))
 
-    granted = found.where("is_licence").groupBy("dir").agg(best).select(F.col("dir").alias("above"), "own")
+    rows = files.select("file_id", "path", folder.alias("dir"), F.xxhash64(text).alias("text_hash"))
+    granted = (own.withColumn("path", F.coalesce("p", F.lit(""))).where(F.col("path").rlike(LICENCE_FILE))
+               .groupBy(F.regexp_replace("path", "/?[^/]*$", "").alias("above")).agg(F.min("own").alias("own")))
     names = F.split("dir", "/")
     levels = F.transform(F.sequence(F.lit(0), F.size(names)), lambda i: F.struct(
         i.alias("depth"), F.array_join(F.slice(names, F.lit(1), i), "/").alias("above")))
     nearest = (rows.select("dir").distinct().select("dir", F.inline(levels)).join(granted, "above")
                .groupBy("dir").agg(F.max_by("own", "depth").alias("inherited")))
     chosen = F.coalesce("own", "inherited")
-    return (rows.drop("units", "is_licence")
+    return (rows
             .join(own, F.col("file_id").eqNullSafe(F.col("f")) & F.col("path").eqNullSafe(F.col("p"))
                   & (F.col("text_hash") == F.col("h")), "left")
             .join(nearest, "dir", "left")

@@ -126,6 +126,29 @@ the Free Software Foundation; either version {} of the License, or
                          own).where("license = 'House'").count() == len(cases)
 
 
+def test_licence_cosines(spark):
+    """Against the plain formula, for texts with and without words that no template has; few rows are moved for it."""
+    templates = [("A", "this licence lets you use the work"), ("B", "this licence lets you copy the work and the notes")]
+    texts = ["this licence lets you use the work", "this licence lets you use the work on sunny days", "a licence for boats",
+             "this licence lets you copy the work and notes 2.0", "work work work licence gratis", "licence licence"]
+    known, files = dict(templates), [Counter(t.split()) for t in {*texts, *(w for _, w in templates)}]
+
+    def vector(text):
+        weights = {t: n * (np.log((1 + len(files)) / (1 + sum(t in f for f in files))) + 1) for t, n in Counter(text.split()).items()}
+        return {t: w / np.sqrt(sum(x * x for x in weights.values())) for t, w in weights.items()}
+
+    want = {}
+    for text in texts:
+        own = vector(text)
+        cosine, name = max((sum(w * own.get(t, 0) for t, w in vector(words).items()), name) for name, words in known.items())
+        want[text] = (name, pytest.approx(cosine)) if cosine >= 0.6 else (None, None)
+    assert {name for name, _ in want.values()} == {"A", "B", None}
+    scan = scan_licenses(spark.createDataFrame([(i, f"{i}/x", t) for i, t in enumerate(texts)], "file_id long, path string, text string"),
+                         spark.createDataFrame(templates, "license string, words string"))
+    assert {texts[r.file_id]: (r.license, r.cosine) for r in scan.collect()} == want
+    assert scan._jdf.queryExecution().sparkPlan().toString().count("Generate") <= 1  # terms are no part of the last step
+
+
 def test_archive_round_trip(spark, scratch):
     big = "<p>café</p>" * 20
     pages = [(3, "http://a/\r\nx", big), (1, None, big), (2, "u", big), (4, "u", None), (5, "u", ""), (6, "u", "same"),
