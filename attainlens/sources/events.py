archive_store_landing: unpack a small day in one task

Symptom: Landing archives starts a shuffle and as many unpacking tasks as there are shuffle partitions for every day, however small the day is, and leaves as many small files for readers.
Evidence: With 2.18 million page events, 72 days took 144 stages and 936 tasks to land, 12 files a day; reading the store back took 624 tasks.
Fix: A task gets at least 1 MiB of packed data. A day that fits in one task is unpacked where its list of files lies, without a shuffle.
Effect: at 1 GB of input CPU 3409 -> 2112 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.21 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 10411 -> 8136 s, shuffle 9.32 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 24.79 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 3763 -> 1712 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.21 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -34,6 +34,8 @@ JSON_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]"
 LINES_PER_BATCH = 20_000
 #: Packed bytes that one task unpacks at most, unless a single member holds more.
 UNPACK_TASK_BYTES = 64 << 20
+#: Fewer packed bytes than this aren't worth another task, nor another file in the store.
+SMALL_TASK_BYTES = 1 << 20
 
 
 def without_site(schema: T.StructType) -> T.StructType:
@@ -130,9 +132,13 @@ def _member_events(members: DataFrame, start: int, size: int, schema: T.StructTy
                    spread_lines: bool) -> DataFrame:
     """Typed events of the members; those from one span of packed bytes share a task."""
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task_bytes = max(1, min(UNPACK_TASK_BYTES, -(-size // partitions)))
-    task = F.floor((F.col("start") - start) / task_bytes).cast("int")
-    lines = members.repartitionById(-(-size // task_bytes) or 1, task).mapInPandas(_member_lines, _LINE_SCHEMA)
+    task_bytes = min(UNPACK_TASK_BYTES, max(SMALL_TASK_BYTES, -(-size // partitions)))
+    if size > task_bytes:
+        task = F.floor((F.col("start") - start) / task_bytes).cast("int")
+        members = members.repartitionById(-(-size // task_bytes), task)
+    else:
+        members = members.coalesce(1)  # short rows in a single partition already, so nothing needs to move
+    lines = members.mapInPandas(_member_lines, _LINE_SCHEMA)
     if spread_lines:
         lines = lines.repartition(partitions)
     body = without_site(schema)

@@ -90,6 +90,19 @@ def test_the_newest_archive_of_a_day_counts(spark, scratch):
     assert _landed(spark, store) == [1, 2]
 
 
+def test_a_small_day_is_unpacked_by_one_task(spark, scratch):
+    zips, store = scratch + "/zips", scratch + "/store"
+    hours = {f"2024-01-10_{h:02d}.json": [h, h] for h in range(6)}  # every event comes twice
+    _archive(zips, "2024-01-10.zip", {**hours, "2024-01-10_06.json": [], "2024-01-10_07.json": [None]})
+    _archive(zips, "2024-01-11.zip", {"2024-01-11_03.json": []})
+    assert E.land_event_archives(spark, zips, store) == ["2024-01-10", "2024-01-11"]
+    rows = S.read_event_table(spark, store).collect()
+    assert sorted((r.site, r.event_id) for r in rows if r.event_id is not None) == sorted(
+        (site, i) for site, ids in hours.items() for i in ids)
+    assert [r.site for r in rows if r.event_id is None] == ["2024-01-10_07.json"]
+    assert len(glob.glob(store + "/export_day=2024-01-10/delivery=*/part-*")) == 1
+
+
 def test_an_archive_without_a_date_is_refused(spark, scratch):
     _archive(scratch + "/zips", "export.zip", {"2024-01-10_03.json": [1]})
     with pytest.raises(ValueError, match="no date"):
