growing_history_retrain: compute the feature matrix once

Symptom: Building the retraining features scans the page events and joins them with the grades twice, and so does every other job that uses this matrix.
Evidence: Scaling per class needs the joined features for each class's range and again for the values. The plan held the whole computation twice: two scans of 230,985 events each.
Fix: The joined features, one row per enrolment, are stored before they are scaled.
Effect: at 1 GB of input CPU 1476 -> 1186 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 24.55 -> 24.22 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 259 -> 259 MB; at 6 GB of input CPU 6942 -> 4576 s, shuffle 4.79 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 136.97 -> 140.12 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1685 -> 1332 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 23.04 -> 23.08 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1159 -> 1159 MB.

@@ -87,7 +87,8 @@ def retrain_feature_matrix(spark: SparkSession, tables_dir: str, as_of=RETRAIN_A
     if known_only:
         events = events.where(export_hour("site") < local_to_utc(F.lit(A.moment_text(as_of)).cast("timestamp_ntz")))
     engagement = _window_engagement(events, windows)
-    joined = FT.training_features(summary, engagement)
+    # Scaling reads these rows twice, so they are stored first: one row per enrolment, where the clickstream has many.
+    joined = A.materialize(FT.training_features(summary, engagement))
     return FT.scale_per_class(joined, keep=[*K, LABEL]).select(*K, *SCALED_FEATURES, LABEL)
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from attainlens.operators import assessments as A
 from attainlens.plans import assessment_jobs, clickstream_jobs, snapshot_jobs, training_jobs
 
 
@@ -68,3 +69,11 @@ def test_many_class_windows_give_the_same_counts(spark, sf001, monkeypatch):
     few = training_jobs.first_half_engagement(spark, sf001).collect()
     monkeypatch.setattr(training_jobs, "MOST_WINDOWS_SENT", 0)
     assert few and sorted(few) == sorted(training_jobs.first_half_engagement(spark, sf001).collect())
+
+
+def test_retraining_reads_the_clickstream_once(spark, sf001, monkeypatch):
+    plans, materialize = [], A.materialize
+    monkeypatch.setattr(A, "materialize", lambda df: plans.append(_plan(df)) or materialize(df))
+    plans.append(_plan(training_jobs.retrain_feature_matrix(spark, sf001)))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    assert len([line for line in scans if "event_properties" in line]) == 1
